@@ -12,8 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflow.plans import audit as A
+from docflow.plans import crawl as C
+from docflow.plans import fetch_facts as FF
 from docflow.plans import landing as L
-from docflow.sources.tables import Tables
+from docflow.plans import logs as G
+from docflow.plans import reports as R
+from docflow.plans import runs as U
+from docflow.plans import transform as X
+from docflow.plans.commit import land_batch
+from docflow.plans.event_lines import landing_event_lines
+from docflow.session import new_work_dir
+from docflow.sources.store import Store
+from docflow.sources.tables import Tables, read_table
+from docflow.streaming import dedupe as SD
+from docflow.streaming import events as SE
+from docflow.streaming import landing as SL
+
+#: Published-date window of the standing landing range report.
+RANGE_START, RANGE_END = "2015-06-01", "2016-06-30"
+
+#: Published-date window of the standing transform runs.
+TRANSFORM_START, TRANSFORM_END = "2010-01-01", "2022-12-31"
 
 
 # --- landing ---------------------------------------------------------------------------
@@ -80,6 +100,376 @@ def version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.version_numbers(t.fetches, t.landing_records)
 
 
-def fetch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetches per landing status (a one-pass summary of :func:`land_fetches`)."""
-    return L.outcome_counts(land_fetches(spark, data_dir)).select("status", F.col("fetches"))
+def fetch_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per body: how much of the fetch stream repeats, adds a version or fails."""
+    t, plan = _land(spark, data_dir)
+    return R.repeat_rates(t.fetches, plan)
+
+
+def write_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ASCII-only JSON event line of every landing outcome, nulls left out."""
+    t, plan = _land(spark, data_dir)
+    return landing_event_lines(t.fetches, plan.outcomes)
+
+
+# --- runs and search plan -------------------------------------------------------------
+
+
+def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed arguments of every requested run, or the reason it is rejected."""
+    return U.validate_runs(read_table(spark, data_dir, "run_requests")).drop("body_filter")
+
+
+def generate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month chunks of every valid requested run."""
+    v = U.validate_runs(read_table(spark, data_dir, "run_requests"))
+    return U.partitions(v).select("run_id", "chunk_no", "partition_start", "partition_end", "partition_date")
+
+
+def plan_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One search URL per valid run, chunk and selected body."""
+    t = Tables(spark, data_dir)
+    return U.plan_searches(t.run_requests, t.bodies)
+
+
+def run_request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per rejection reason and the chunk volume of valid runs."""
+    return U.rejections(read_table(spark, data_dir, "run_requests"))
+
+
+# --- per-fetch facts ------------------------------------------------------------------
+
+
+def published_date_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO publication date of each fetch, unparsable text kept."""
+    return FF.published_dates(read_table(spark, data_dir, "fetches"))
+
+
+def source_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable identity of every fetch with an identifier."""
+    return FF.identity_keys(read_table(spark, data_dir, "fetches"))
+
+
+def title_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched titles with whitespace collapsed."""
+    return FF.clean_titles(read_table(spark, data_dir, "fetches"))
+
+
+def detect_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File type and stored content type of every fetch."""
+    return FF.file_types(read_table(spark, data_dir, "fetches"))
+
+
+def content_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-256 and size of every fetch's and every object's bytes."""
+    t = Tables(spark, data_dir)
+    return FF.content_hashes(t.fetches, t.objects)
+
+
+def record_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partition, body, identifier and fetched URL of every fetch."""
+    return FF.record_context(read_table(spark, data_dir, "fetches"))
+
+
+def identifier_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct identifiers flagged as padded, blank, non-ASCII or unsafe."""
+    return FF.identifier_anomalies(read_table(spark, data_dir, "fetches"))
+
+
+def content_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches whose declared content type disagrees with the detected type."""
+    return FF.content_type_mismatches(read_table(spark, data_dir, "fetches"))
+
+
+def fetch_volume_by_body_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches, bytes and distinct identifiers per body and UTC day."""
+    return FF.volume_by_body_day(read_table(spark, data_dir, "fetches"))
+
+
+def approx_distinct_versions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct identities and versions per body and month."""
+    return FF.approx_distinct_versions(read_table(spark, data_dir, "fetches"))
+
+
+def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches stamped earlier than a fetch that arrived before them."""
+    return FF.late_fetches(read_table(spark, data_dir, "fetches"))
+
+
+# --- landing state audits -------------------------------------------------------------
+
+
+def safe_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path-safe form of every identifier and body name in landing."""
+    return A.safe_names(read_table(spark, data_dir, "landing_records"))
+
+
+def processed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed path, transformation identity and output type of every stored version."""
+    return X.processed_paths(read_table(spark, data_dir, "landing_records"))
+
+
+def landing_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions published in the standing window, ranked by date."""
+    return A.landing_range(read_table(spark, data_dir, "landing_records"), RANGE_START, RANGE_END)
+
+
+def attach_landing_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions joined to their objects: present, size, hash check."""
+    t = Tables(spark, data_dir)
+    return A.attach_bytes(t.landing_records, t.objects)
+
+
+def landing_vs_processed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: landed versions against processed renditions."""
+    t = Tables(spark, data_dir)
+    return A.zone_counts(t.landing_records, t.processed_records)
+
+
+def object_counts_by_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects and bytes per bucket and month."""
+    return A.object_counts(read_table(spark, data_dir, "objects"))
+
+
+def uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values stored more than once in either zone."""
+    t = Tables(spark, data_dir)
+    return A.uniqueness(t.landing_records, t.processed_records)
+
+
+def lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage of every processed row back to its landed version and objects."""
+    t = Tables(spark, data_dir)
+    return A.lineage(t.processed_records, t.landing_records, t.objects)
+
+
+def orphan_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects that no metadata row names."""
+    t = Tables(spark, data_dir)
+    return A.orphans(t.objects, t.landing_records, t.processed_records)
+
+
+def path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base paths shared by several identities."""
+    return A.path_collisions(read_table(spark, data_dir, "landing_records"))
+
+
+def unparsable_dates_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions with a missing or non-ISO published date."""
+    return A.unparsable_dates(read_table(spark, data_dir, "landing_records"))
+
+
+def versions_per_identity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities per number of stored versions, per body."""
+    return A.versions_distribution(read_table(spark, data_dir, "landing_records"))
+
+
+def change_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities, changed identities and versions per month and body."""
+    return A.change_rate(read_table(spark, data_dir, "landing_records"))
+
+
+# --- transform ------------------------------------------------------------------------
+
+
+def _copy_plan(spark: SparkSession, data_dir: str) -> X.TransformPlan:
+    t = Tables(spark, data_dir)
+    return X.plan_transform(
+        t.landing_records, t.objects, t.processed_records, TRANSFORM_START, TRANSFORM_END, X.COPY_EXTENSIONS
+    )
+
+
+def transform_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy step for pdf, doc and docx versions in the standing window."""
+    return _copy_plan(spark, data_dir).outcomes.select(
+        "transformation_identity", "status", "transformed_file_path", "transformed_file_hash"
+    )
+
+
+def transformation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """found, succeeded, skipped and failed of the copy step."""
+    return X.summary(_copy_plan(spark, data_dir).outcomes)
+
+
+def failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the copy step over the standing window ends as failed."""
+    return X.failure_gate(_copy_plan(spark, data_dir).outcomes)
+
+
+def transform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version in the standing window transformed (html cleaned, others copied)."""
+    t = Tables(spark, data_dir)
+    plan = X.plan_transform(t.landing_records, t.objects, t.processed_records, TRANSFORM_START, TRANSFORM_END)
+    return plan.outcomes
+
+
+def transform_idempotency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copied renditions against what their landing object yields now."""
+    t = Tables(spark, data_dir)
+    return X.idempotency_check(t.processed_records, t.objects)
+
+
+def extract_decision_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every stored html version."""
+    t = Tables(spark, data_dir)
+    return C.decision_texts(t.landing_records, t.objects)
+
+
+# --- crawl ----------------------------------------------------------------------------
+
+
+def parse_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per listed result of every fetched result page."""
+    return C.parse_result_pages(read_table(spark, data_dir, "result_pages"))
+
+
+def search_page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated total, listed results and next link of every result page."""
+    return C.page_facts(read_table(spark, data_dir, "result_pages"))
+
+
+def crawl_expected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated totals of first result pages per search."""
+    return C.expected_results(read_table(spark, data_dir, "result_pages"))
+
+
+def results_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results listed and usable on each page of each search."""
+    return C.results_per_page(read_table(spark, data_dir, "result_pages"))
+
+
+def resolve_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute URL and host of every usable result link."""
+    return C.resolved_links(read_table(spark, data_dir, "result_pages"))
+
+
+def allowed_domain_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result links per host and whether the host may be followed."""
+    return C.allowed_domain_links(read_table(spark, data_dir, "result_pages"))
+
+
+def page_chain_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result pages reachable from page 1 along next links, per search."""
+    return C.page_chains(read_table(spark, data_dir, "result_pages"))
+
+
+def skip_known_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result records to fetch, and those skipped as already landed."""
+    t = Tables(spark, data_dir)
+    return C.skip_known(t.result_pages, t.landing_records, refresh=False)
+
+
+def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated, listed and fetched results and missing pages per search."""
+    t = Tables(spark, data_dir)
+    return C.search_coverage(t.result_pages, t.fetches)
+
+
+def detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and document link of every fetched HTML detail page."""
+    return C.detail_facts(read_table(spark, data_dir, "fetches"))
+
+
+def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """expected, found, succeeded, landed, unchanged, failed and skipped of a landing run."""
+    t, plan = _land(spark, data_dir)
+    return R.ingest_summary(t.result_pages, t.landing_records, plan)
+
+
+# --- event logs -----------------------------------------------------------------------
+
+
+def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of every good shipped log line."""
+    return G.events(read_table(spark, data_dir, "run_log"))
+
+
+def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped log lines that are not good events."""
+    return G.quarantine(read_table(spark, data_dir, "run_log"))
+
+
+def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged failures per event, reason, body and partition."""
+    return G.failures_by_reason(G.events(read_table(spark, data_dir, "run_log")))
+
+
+def event_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC day and type."""
+    return G.counts_by_day(G.events(read_table(spark, data_dir, "run_log")))
+
+
+def request_failures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests per status and body."""
+    return G.request_failures(G.events(read_table(spark, data_dir, "run_log")))
+
+
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, events and final counters of every logged run."""
+    return G.run_durations(read_table(spark, data_dir, "run_log"))
+
+
+# --- runs that write ------------------------------------------------------------------
+
+
+def _base_store(spark: SparkSession, data_dir: str, name: str) -> Store:
+    t = Tables(spark, data_dir)
+    return Store(
+        spark, new_work_dir(spark, name),
+        {"landing": t.landing_records, "objects": t.objects, "processed": t.processed_records},
+    )
+
+
+def ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the fetch batch, then transform every valid requested range; report per run.
+
+    The transform runs only when landing completed as a process (record
+    failures do not stop it). Each valid run reports the landing counts and
+    the transform outcomes of the versions in its range; its status is
+    ``failed`` when any of those failed, else ``succeeded``. Rejected runs
+    report ``rejected`` with their reason.
+    """
+    t = Tables(spark, data_dir)
+    store = _base_store(spark, data_dir, "ingest_then_transform")
+    runs = U.validate_runs(t.run_requests)
+    try:
+        landed = land_batch(store, t.fetches, 0)
+    except Exception as exc:
+        return runs.select(
+            "run_id", "valid", "reason", F.lit(f"failed: {type(exc).__name__}").alias("status"),
+            *[F.lit(None).cast("long").alias(c) for c in ("landed", "unchanged", "ingest_failed", "found",
+                                                          "succeeded", "skipped", "transform_failed")],
+        )
+    return R.run_report(store, runs, landed)
+
+
+def stream_land_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing as a stream over the fetch table; the versions it landed."""
+    store = _base_store(spark, data_dir, "stream_land_fetches")
+    q = SL.landing_stream(spark, f"{data_dir}/fetches.parquet", store, store.path("_checkpoint"))
+    q.awaitTermination()
+    return SL.landed_versions(store)
+
+
+def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform as a stream over the landing table; outcome of every version."""
+    store = _base_store(spark, data_dir, "stream_transform")
+    q = SL.transform_stream(spark, f"{data_dir}/landing_records.parquet", store, store.path("_checkpoint"))
+    q.awaitTermination()
+    return SL.transform_outcomes(store)
+
+
+def stream_dedupe_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrival of each (identity, content) version, from a stream of fetches."""
+    store = Store(spark, new_work_dir(spark, "stream_dedupe_fetches"))
+    q = SD.dedupe_stream(spark, f"{data_dir}/fetches.parquet", store, store.path("_checkpoint"))
+    q.awaitTermination()
+    return SD.emitted(store)
+
+
+def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of events per type and body, from a stream of shipped lines."""
+    store = Store(spark, new_work_dir(spark, "stream_event_counts"))
+    q = SE.event_count_stream(spark, f"{data_dir}/run_log.parquet", store, store.path("_checkpoint"))
+    q.awaitTermination()
+    return SE.current_counts(store)

@@ -61,3 +61,13 @@ def salted_join(
         F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop(_HOT)
     return big_s.join(small_s, [*keys, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows and returns only a count to
+    the driver, so a dimension that grows past the bound silently falls back
+    to a shuffle join instead of flooding every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

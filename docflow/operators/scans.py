@@ -38,3 +38,26 @@ def running_max_before(
         .withColumn(out_col, F.greatest(F.col("__in"), F.col("__carry")))
         .drop("__blk", "__in", "__carry")
     )
+
+
+def global_row_number(df: DataFrame, order_cols: list, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``out_col`` giving each row's position in a total order.
+
+    The rows are range-partitioned on ``order_cols`` (which should be unique
+    together), numbered within each range partition, and shifted by the row
+    count of all earlier partitions. Only the per-partition counts (one row per
+    partition) meet in a single task; the rows themselves never do.
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id())
+    sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__off",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("__pid", "__off")
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_cols)))
+    return (
+        local.join(F.broadcast(offsets), "__pid")
+        .withColumn(out_col, (F.col("__off") + F.col("__local")).cast("long"))
+        .drop("__pid", "__local", "__off")
+    )

@@ -312,11 +312,11 @@ def history_view(landing: DataFrame, plan: LandPlan) -> DataFrame:
     """
     prior = prior_versions(landing).select(
         *PAIR, "file_path", F.lit("prior").alias("origin"),
-        F.struct(F.lit(0), F.unix_micros("ingested_at"), F.lit(0).cast("long"), F.col("file_hash")).alias("k"),
+        F.struct(F.lit(0).alias("o"), F.unix_micros("ingested_at").alias("t"), F.lit(0).cast("long").alias("s"), F.col("file_hash").alias("h")).alias("k"),
     )
     new = plan.new_versions.select(
         *PAIR, "file_path", F.lit("new").alias("origin"),
-        F.struct(F.lit(1), F.lit(0).cast("long"), F.col("fetch_seq"), F.col("file_hash")).alias("k"),
+        F.struct(F.lit(1).alias("o"), F.lit(0).cast("long").alias("t"), F.col("fetch_seq").alias("s"), F.col("file_hash").alias("h")).alias("k"),
     )
     both = prior.unionByName(new)
     latest = both.groupBy("source_identity").agg(F.max("k").alias("k")).withColumn("is_latest", F.lit(True))

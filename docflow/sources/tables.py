@@ -29,3 +29,18 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options to stream the Parquet data at ``path``.
+
+    A streaming file source watches a folder. When ``path`` is a single file
+    (a table written as one file), the stream watches its folder restricted
+    to that file name; a folder is watched as it is.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, {}
+    return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
