@@ -92,12 +92,13 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 def expected_results(pages: DataFrame) -> DataFrame:
     """Sum of stated totals over first result pages, per search."""
-    firsts = first_copies(ok_pages(pages).filter(F.col("page_number") == 1))
-    return (
-        parsed(firsts)
-        .groupBy(*SEARCH)
-        .agg(F.sum(_expected()).alias("expected"), F.count(F.lit(1)).alias("pages"))
-    )
+    return expected_from_parsed(parsed(first_copies(ok_pages(pages).filter(F.col("page_number") == 1))))
+
+
+def expected_from_parsed(parsed_pages: DataFrame) -> DataFrame:
+    """:func:`expected_results` over pages already parsed (copies are resolved here)."""
+    firsts = first_copies(parsed_pages.filter(F.col("page_number") == 1))
+    return firsts.groupBy(*SEARCH).agg(F.sum(_expected()).alias("expected"), F.count(F.lit(1)).alias("pages"))
 
 
 def results_per_page(pages: DataFrame) -> DataFrame:
@@ -160,7 +161,12 @@ def skip_known(pages: DataFrame, landing: DataFrame, refresh: bool = False) -> D
     With ``refresh`` every record is fetched; otherwise a record whose identity
     has any stored version is skipped before its detail page is requested.
     """
-    r = records(parsed(ok_pages(pages))).filter(F.col("status") == "ok").select("page_id", "position", "source_identity")
+    return skip_from_records(records(parsed(ok_pages(pages))), landing, refresh)
+
+
+def skip_from_records(recs: DataFrame, landing: DataFrame, refresh: bool = False) -> DataFrame:
+    """:func:`skip_known` over result records already extracted."""
+    r = recs.filter(F.col("status") == "ok").select("page_id", "position", "source_identity")
     if refresh:
         return r.withColumn("action", F.lit("fetch"))
     known = landing.select("source_identity").distinct().withColumn("known", F.lit(True))

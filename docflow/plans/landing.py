@@ -35,6 +35,7 @@ from docflow.functions.names import landing_base_path, landing_versioned_path
 from docflow.functions.text import blank_to_null, is_blank, normalise_title, strip_ws
 from docflow.operators.joins import heavy_keys, salted_join
 from docflow.schemas import LANDING_COLUMNS
+from docflow.session import stage
 
 LANDING_BUCKET = "landing"
 MISSING_ID_OR_URL = "result_missing_identifier_or_url"
@@ -167,9 +168,9 @@ def plan_landing(
     with their paths, the metadata rows to append and the objects to write.
     """
     ingested_at = ingested_at if ingested_at is not None else F.current_timestamp()
-    prepared = prepare_fetches(fetches)
+    prepared = stage(prepare_fetches(fetches), "fetch_keys")
     good = good_fetches(prepared)
-    arrivals = version_arrivals(good)
+    arrivals = stage(version_arrivals(good), "version_arrivals")
     prior = prior_versions(landing)
 
     new_keys = arrivals.join(prior.select(*PAIR), PAIR, "left_anti").select(
@@ -191,7 +192,7 @@ def plan_landing(
             ),
         )
     )
-    new_versions = _new_version_paths(new, landing, objects)
+    new_versions = stage(_new_version_paths(stage(new, "new_versions"), landing, objects), "new_version_paths")
 
     version_paths = prior.select(*PAIR, "file_path").unionByName(new_versions.select(*PAIR, "file_path"))
     hot = heavy_keys(arrivals, PAIR, "fetches")

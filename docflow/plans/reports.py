@@ -9,6 +9,7 @@ from docflow.operators.joins import broadcast_if_small
 from docflow.plans import crawl
 from docflow.plans.commit import transform_batch
 from docflow.plans.landing import LandPlan
+from docflow.session import stage
 from docflow.sources.store import Store
 
 
@@ -34,15 +35,15 @@ def ingest_summary(pages: DataFrame, landing: DataFrame, plan: LandPlan) -> Data
     Each count is a one-row aggregate of its own plan; the rows are stacked
     and folded into columns by one more aggregate (no cross join).
     """
-    parsed_ok = crawl.parsed(crawl.ok_pages(pages))
+    parsed_ok = stage(crawl.parsed(crawl.ok_pages(pages)), "parsed_result_pages")
     recs = crawl.records(parsed_ok)
     s = F.col("status")
     parts = [
-        _metric(crawl.expected_results(pages), "expected", F.sum("expected")),
+        _metric(crawl.expected_from_parsed(parsed_ok), "expected", F.sum("expected")),
         _metric(recs, "found", F.count(F.lit(1))),
         _metric(recs, "failed_records", F.count_if(s == "failed")),
         _metric(pages, "failed_pages", F.count_if(F.col("status_code") != 200)),
-        _metric(crawl.skip_known(pages, landing), "skipped", F.count_if(F.col("action") == "skip")),
+        _metric(crawl.skip_from_records(recs, landing), "skipped", F.count_if(F.col("action") == "skip")),
         _metric(plan.outcomes, "landed", F.count_if(s == "landed")),
         _metric(plan.outcomes, "unchanged", F.count_if(s == "unchanged")),
         _metric(plan.outcomes, "failed_fetches", F.count_if(s == "failed")),

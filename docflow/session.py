@@ -71,3 +71,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df, name: str):
+    """Write ``df`` once to a fresh folder below the checkpoint root and read it back.
+
+    Used for intermediate results that a plan reads several times: the
+    lineage is cut, so a reused result is computed once (and survives lost
+    executors), and the re-read is a Parquet scan with column pruning and
+    pushed filters.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"staging/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
