@@ -48,8 +48,12 @@ def global_row_number(df: DataFrame, order_cols: list, out_col: str, partitions:
     count of all earlier partitions. Only the per-partition counts (one row per
     partition) meet in a single task; the rows themselves never do.
     """
+    from docflow.session import stage
+
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id())
+    # Range bounds come from a sample; staging fixes each row's partition once so
+    # the partition sizes and the numbering below see the same assignment.
+    ranged = stage(df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id()), "ranked")
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__off",
