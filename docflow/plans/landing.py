@@ -281,28 +281,31 @@ def unchanged_check(fetches: DataFrame, landing: DataFrame, salts: int | None =
     return joined.select("fetch_seq", *PAIR, F.coalesce(F.col("match"), F.lit("none")).alias("match"))
 
 
-def version_numbers(fetches: DataFrame, landing: DataFrame) -> DataFrame:
+def version_numbers(fetches: DataFrame, landing: DataFrame, salts: int | None = None) -> DataFrame:
     """Number every version of every identity: stored ones first, then new ones.
 
     Stored versions are ordered by ``ingested_at`` then ``file_hash``; new
-    versions follow in order of their first good fetch. The window is over
-    distinct versions, never over fetches.
+    versions follow in order of their first good fetch. Versions are numbered
+    by their position in one global order (identity first), computed over
+    range partitions so a heavy identity is split across tasks, minus the
+    position of the identity's first version.
     """
-    from pyspark.sql import Window
+    from docflow.operators.scans import global_row_number
 
     prior = prior_versions(landing).select(
-        *PAIR, F.lit(0).alias("o"), F.col("ingested_at"), F.lit(None).cast("long").alias("seq"),
+        *PAIR, F.lit(0).alias("o"), F.unix_micros("ingested_at").alias("t"), F.lit(None).cast("long").alias("seq"),
         F.lit("prior").alias("origin"),
     )
     arrivals = version_arrivals(good_fetches(prepare_fetches(fetches)))
     new = arrivals.join(prior.select(*PAIR), PAIR, "left_anti").select(
-        *PAIR, F.lit(1).alias("o"), F.lit(None).cast("timestamp").alias("ingested_at"),
+        *PAIR, F.lit(1).alias("o"), F.lit(None).cast("long").alias("t"),
         F.col("first_fetch_seq").alias("seq"), F.lit("new").alias("origin"),
     )
-    w = Window.partitionBy("source_identity").orderBy("o", "ingested_at", "seq", "file_hash")
-    return prior.unionByName(new).select(
-        *PAIR, F.row_number().over(w).alias("version_no"), "origin"
-    )
+    ordered = global_row_number(prior.unionByName(new), ["source_identity", "o", "t", "seq", "file_hash"], "g")
+    firsts = ordered.groupBy("source_identity").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"))
+    hot = heavy_keys(firsts, ["source_identity"], "n")
+    numbered = salted_join(ordered, firsts.drop("n"), ["source_identity"], hot, F.col("g"), "inner", salts)
+    return numbered.select(*PAIR, (F.col("g") - F.col("g0") + 1).cast("int").alias("version_no"), "origin")
 
 
 def history_view(landing: DataFrame, plan: LandPlan) -> DataFrame:
