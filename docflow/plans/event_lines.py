@@ -30,3 +30,8 @@ def landing_event_lines(fetches: DataFrame, outcomes: DataFrame, at: Column | No
         F.when(F.col("status") == "landed", F.col("file_path")).alias("object_path"),
     )
     return j.select("fetch_seq", ascii_json(F.to_json(payload)).alias("line"))
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write event lines as text files (one JSON object per line) under ``path``."""
+    lines.select("line").write.mode("append").text(path)

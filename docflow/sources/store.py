@@ -55,9 +55,20 @@ class Store:
             return written
         return base.select(*[f.name for f in schema.fields]).unionByName(written)
 
-    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as batch ``batch_id`` of ``table`` (replacing an earlier attempt)."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+    def write(self, table: str, df: DataFrame, batch_id: int, partition_by: str | None = None,
+              sort_by: str | None = None) -> None:
+        """Write ``df`` as batch ``batch_id`` of ``table`` (replacing an earlier attempt).
+
+        ``partition_by`` adds directories per value below the batch (month
+        pruning for readers); ``sort_by`` orders rows inside each file so
+        Parquet min/max statistics skip row groups on range filters.
+        """
+        if sort_by:
+            df = df.sortWithinPartitions(*([partition_by] if partition_by else []), sort_by)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def batch(self, table: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
         """What batch ``batch_id`` wrote to ``table``."""
