@@ -9,7 +9,6 @@ large.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -60,10 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
         )
-    root = tempfile.mkdtemp(prefix="docflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    # ``spark.checkpoint.dir`` is fixed once the context starts; the context's
+    # own checkpoint folder is set instead, and later calls find it above.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

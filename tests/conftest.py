@@ -18,10 +18,8 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="docflow-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docflow-tests-"))
     yield s
 
 
