@@ -20,8 +20,9 @@ from docflow.plans import logs as G
 from docflow.plans import reports as R
 from docflow.plans import runs as U
 from docflow.plans import transform as X
-from docflow.plans.commit import land_batch
+from docflow.plans.commit import batch_objects, batch_outcome_counts, land_batch, transform_batch
 from docflow.plans.event_lines import landing_event_lines
+from docflow.schemas import LANDING_COLUMNS
 from docflow.session import new_work_dir
 from docflow.sources.store import Store
 from docflow.sources.tables import Tables, read_table
@@ -44,14 +45,27 @@ def _land(spark: SparkSession, data_dir: str) -> tuple[Tables, L.LandPlan]:
     return t, L.plan_landing(t.fetches, t.landing_records, t.objects)
 
 
+def _committed(spark: SparkSession, data_dir: str, name: str) -> tuple[Tables, Store, DataFrame]:
+    """Land the fetch batch into a fresh store over the tables, as batch 0."""
+    t = Tables(spark, data_dir)
+    store = _base_store(spark, data_dir, name)
+    return t, store, land_batch(store, t.fetches, 0)
+
+
 def land_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetch of the batch: landed, unchanged or failed, with the version's path."""
-    return _land(spark, data_dir)[1].outcomes
+    """Land the fetch batch; per fetch: landed, unchanged or failed, with the version's path.
+
+    The run writes new bytes at free paths, then the metadata rows, the
+    per-fetch outcomes and their counts; the outcomes are returned as written.
+    """
+    outcomes = _committed(spark, data_dir, "land_fetches")[2]
+    return outcomes.select("fetch_seq", "status", "reason", *L.PAIR, "file_path")
 
 
 def landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing metadata rows the run appends, one per newly landed version."""
-    return _land(spark, data_dir)[1].rows
+    """Landing metadata rows the run appends (partitioned by month), one per newly landed version."""
+    store = _committed(spark, data_dir, "landing_rows")[1]
+    return store.batch("landing", 0).select(*LANDING_COLUMNS)
 
 
 def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +74,9 @@ def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_landing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects the run writes: bytes of new versions at paths not yet stored."""
-    return _land(spark, data_dir)[1].objects
+    """Objects the run appends to the store: bytes of new versions at paths not yet stored."""
+    store = _committed(spark, data_dir, "new_landing_objects")[1]
+    return batch_objects(store, 0)
 
 
 def landing_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +86,14 @@ def landing_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the same fetches again on the state after a first run: counts per status."""
-    t, first = _land(spark, data_dir)
-    rows, objs = L.state_after(t.landing_records, t.objects, first)
-    second = L.plan_landing(t.fetches, rows, objs)
-    return L.outcome_counts(second.outcomes)
+    """Land the same fetches again after a committed first run: counts per status of the rerun.
+
+    The first run is batch 0 of a fresh store, the rerun batch 1 over it; the
+    rerun must write no landing row and no object.
+    """
+    t, store, _ = _committed(spark, data_dir, "land_rerun")
+    land_batch(store, t.fetches, 1)
+    return batch_outcome_counts(store, 1)
 
 
 def first_occurrence_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,10 +298,14 @@ def _copy_plan(spark: SparkSession, data_dir: str) -> X.TransformPlan:
 
 
 def transform_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy step for pdf, doc and docx versions in the standing window."""
-    return _copy_plan(spark, data_dir).outcomes.select(
-        "transformation_identity", "status", "transformed_file_path", "transformed_file_hash"
-    )
+    """Copy pdf, doc and docx versions of the standing window into the processed zone.
+
+    New renditions get their bytes put at free processed paths and one
+    processed row each; conflicts are counted as failures, never updated.
+    """
+    store = _base_store(spark, data_dir, "transform_copy_documents")
+    outcomes = transform_batch(store, TRANSFORM_START, TRANSFORM_END, 0, X.COPY_EXTENSIONS)
+    return outcomes.select("transformation_identity", "status", "transformed_file_path", "transformed_file_hash")
 
 
 def transformation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,13 +402,15 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of every good shipped log line."""
-    return G.events(read_table(spark, data_dir, "run_log"))
+    """Typed events of every good shipped log line, written with the quarantined lines."""
+    events, _ = G.ingest(read_table(spark, data_dir, "run_log"), new_work_dir(spark, "event_log"))
+    return events
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipped log lines that are not good events."""
-    return G.quarantine(read_table(spark, data_dir, "run_log"))
+    """Shipped log lines that are not good events, as the ingest writes them."""
+    _, bad = G.ingest(read_table(spark, data_dir, "run_log"), new_work_dir(spark, "event_log"))
+    return bad
 
 
 def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

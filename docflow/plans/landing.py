@@ -219,7 +219,8 @@ def plan_landing(
 
     rows = landing_row_columns(new_versions, ingested_at)
     new_objects = (
-        new_versions.select("fetch_seq", F.col("file_path").alias("path"), F.col("stored_type").alias("content_type"))
+        first_writer_per_path(new_versions)
+        .select("fetch_seq", F.col("file_path").alias("path"), F.col("stored_type").alias("content_type"))
         .join(objects.filter(F.col("bucket") == LANDING_BUCKET).select("path"), "path", "left_anti")
         .join(fetches.select("fetch_seq", F.col("raw_bytes").alias("content")), "fetch_seq")
         .select("path", F.lit(LANDING_BUCKET).alias("bucket"), "content", "content_type", "fetch_seq")
@@ -227,6 +228,17 @@ def plan_landing(
     return LandPlan(prepared, arrivals, new_versions, outcomes, rows, new_objects)
 
 
+def first_writer_per_path(new_versions: DataFrame) -> DataFrame:
+    """New versions that write their path: the first arrival on each path.
+
+    Two identities whose identifiers differ only in surrounding blanks and
+    whose bytes are equal get the same hash-suffixed path; the bytes are
+    written once (put-if-absent), by the first, and both rows name them.
+    """
+    firsts = new_versions.groupBy("file_path").agg(F.min("fetch_seq").alias("fetch_seq"))
+    return new_versions.join(firsts.select("fetch_seq"), "fetch_seq", "left_semi")
+
+
 # --- Queries over the landing state -------------------------------------------------
 
 

@@ -214,7 +214,8 @@ SELECT lp.file_path AS path, 'landing' AS bucket, p.raw_bytes AS content,
   {_STORED} AS content_type,
   lp.fetch_seq
 FROM lp JOIN prepared p USING (fetch_seq)
-WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = 'landing' AND o.path = lp.file_path)"""
+WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = 'landing' AND o.path = lp.file_path)
+  AND lp.fetch_seq = (SELECT min(l2.fetch_seq) FROM lp l2 WHERE l2.file_path = lp.file_path)"""
 
 LANDING_HISTORY_VIEW = "WITH " + _LP + f""", {_DL},
 allv AS (

@@ -132,3 +132,20 @@ def test_stream_in_micro_batches_equals_batch(spark, work_dir):
     plan = L.plan_landing(fetches_df(spark, rows), landing, objects)
     batch = sorted(tuple(r) for r in plan.new_versions.select("source_identity", "file_hash", "file_path").collect())
     assert streamed == batch
+
+
+def test_equal_bytes_under_padded_identifiers_write_one_object(spark, work_dir):
+    from docflow.plans.commit import batch_objects
+
+    # Made-up fetches: three identities whose identifiers trim alike; the last two carry equal bytes.
+    rows = [fetch(1, "ADJ-5", "A"), fetch(2, " ADJ-5", "B"), fetch(3, "ADJ-5 ", "B")]
+    landing, objects, _ = empty_state(spark)
+    plan = L.plan_landing(fetches_df(spark, rows), landing, objects)
+    paths = collect_by(L.landing_paths(plan), "fetch_seq")
+    assert paths[2]["file_path"] == paths[3]["file_path"] != paths[1]["file_path"]
+    assert sorted(r.fetch_seq for r in plan.objects.collect()) == [1, 2]
+    store = Store(spark, work_dir, {"landing": landing, "objects": objects})
+    land_batch(store, fetches_df(spark, rows), 0)
+    written = batch_objects(store, 0).collect()
+    assert sorted(r.fetch_seq for r in written) == [1, 2]
+    assert store.batch("landing", 0).count() == 3

@@ -31,6 +31,20 @@ def test_log_lines(spark):
     assert (d.events, d.seconds, d.summary_found, d.summary_failed) == (2, 5.0, 3, 1)
 
 
+def test_ingest_writes_events_and_quarantine(spark, work_dir):
+    # Made-up shipped lines: a copy of line 1, a cut line, and an event with a reason field of its own.
+    lines = [
+        ("b.log", 1, '{"timestamp": "2025-06-15T00:00:00Z", "event": "record_failed", "reason": "http_500"}'),
+        ("b.log", 1, '{"timestamp": "2025-06-15T00:00:00Z", "event": "record_failed", "reason": "http_500"}'),
+        ("b.log", 2, '{"timestamp": "2025-06-15T00:00:0'),
+    ]
+    df = spark.createDataFrame(lines, RUN_LOG)
+    ev, bad = logs.ingest(df, work_dir + "/log")
+    assert [(r.line_no, r.event, r.reason) for r in ev.collect()] == [(1, "record_failed", "http_500")]
+    assert [tuple(r) for r in bad.collect()] == [("b.log", 2, "unparsable")]
+    assert ev.columns == logs.events(df).columns
+
+
 def test_ascii_json(spark):
     # Made-up event text with non-ASCII letters.
     df = spark.createDataFrame([('{"identifier":"Decision – résumé"}',), ('{"a":"plain"}',), ('{"e":"😀"}',)], "s string")
