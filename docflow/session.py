@@ -3,8 +3,8 @@
 All jobs run with the session time zone pinned to UTC (timestamps and the
 ``yyyy-MM`` labels are UTC facts), with adaptive query execution on so that
 shuffle partition counts follow the data and skewed join partitions are split
-at run time, and with small Arrow batches because a single HTML page can be
-large.
+at run time, with small Arrow batches because a single HTML page can be
+large, and with streaming state in RocksDB so it can outgrow executor memory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # Streaming state (de-duplication of shipped lines grows with the log) is
+    # kept in RocksDB on local disk and checkpointed, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
