@@ -66,7 +66,8 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
 
 def _expected(facts_col: str = "f") -> F.Column:
     txt = F.col(f"{facts_col}.searchhead")
-    pat = r"(?i)of\s+(\d+)\s+results"
+    # Whitespace as in Unicode (a no-break space counts); digits 0-9 only.
+    pat = r"(?iU)of\s+([0-9]+)\s+results"
     return F.when(txt.rlike(pat), F.regexp_extract(txt, pat, 1).try_cast("bigint"))
 
 
