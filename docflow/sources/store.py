@@ -56,15 +56,24 @@ class Store:
         return base.select(*[f.name for f in schema.fields]).unionByName(written)
 
     def write(self, table: str, df: DataFrame, batch_id: int, partition_by: str | None = None,
-              sort_by: str | None = None) -> None:
+              sort_by: list[str] | None = None) -> None:
         """Write ``df`` as batch ``batch_id`` of ``table`` (replacing an earlier attempt).
 
         ``partition_by`` adds directories per value below the batch (month
         pruning for readers); ``sort_by`` orders rows inside each file so
         Parquet min/max statistics skip row groups on range filters.
+
+        A partitioned write is range-partitioned on ``partition_by`` and
+        ``sort_by`` first, so each task writes a few neighbouring directories
+        instead of every task writing a small file into every directory. With
+        a unique ``sort_by`` a directory holding most rows is still split over
+        several tasks.
         """
-        if sort_by:
-            df = df.sortWithinPartitions(*([partition_by] if partition_by else []), sort_by)
+        keys = [*([partition_by] if partition_by else []), *(sort_by or [])]
+        if partition_by:
+            df = df.repartitionByRange(*keys)
+        if keys:
+            df = df.sortWithinPartitions(*keys)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
