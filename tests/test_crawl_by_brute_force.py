@@ -257,3 +257,60 @@ def test_given_tables(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     check(spark, read_table(spark, d, "result_pages"), read_table(spark, d, "landing_records"),
           read_table(spark, d, "fetches"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_run_summary(spark, data_root, folder):
+    from docflow.plans import landing as L
+    from docflow.plans import reports
+
+    d = os.path.join(data_root, folder)
+    pages, landing = read_table(spark, d, "result_pages"), read_table(spark, d, "landing_records")
+    fetches, objects = read_table(spark, d, "fetches"), read_table(spark, d, "objects")
+    plan = L.plan_landing(fetches, landing, objects)
+    got = reports.ingest_summary(pages, landing, plan).first().asDict()
+    b = Brute(pages.collect(), [r.source_identity for r in landing.select("source_identity").collect()], {})
+    statuses = Counter(r.status for r in plan.outcomes.select("status").collect())
+    records = b.records()
+    known = [v for v, _ in b.expected().values() if v is not None]
+    want = {
+        "expected": sum(known) if known else None,
+        "found": len(records),
+        "succeeded": statuses["landed"] + statuses["unchanged"],
+        "landed": statuses["landed"],
+        "unchanged": statuses["unchanged"],
+        "failed": statuses["failed"] + sum(1 for r in records if r[2] == "failed")
+        + sum(1 for p in b.pages if p.status_code != 200),
+        "skipped": sum(1 for r in b.skips() if r[3] == "skip"),
+    }
+    assert got == want
+
+
+def looks_like_html(raw):
+    return re.match(r"\s*<(!doctype html|html)", bytes(raw).decode("utf-8", "replace"), re.I) is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_detail_facts_and_decision_text(spark, data_root, folder):
+    from docflow.operators.html import detail_facts, extract_content
+
+    d = os.path.join(data_root, folder)
+    fetches = read_table(spark, d, "fetches")
+    want = []
+    for f in fetches.select("fetch_seq", "raw_bytes").collect():
+        if looks_like_html(f.raw_bytes):
+            facts = detail_facts(bytes(f.raw_bytes).decode("utf-8", "replace"))
+            want.append((f.fetch_seq, facts["page_title"], facts["download_href"], facts["has_container"]))
+    assert not compare.diff(compare.spark_rows(crawl.detail_facts(fetches)), want)
+
+    landing, objects = read_table(spark, d, "landing_records"), read_table(spark, d, "objects")
+    content = {(o.bucket, o.path): bytes(o.content) for o in objects.collect()}
+    versions = {}
+    for r in landing.filter("file_extension = 'html'").collect():
+        if (r.landing_bucket, r.file_path) in content:
+            versions.setdefault((r.source_identity, r.file_hash), (r.landing_bucket, r.file_path))
+    want = []
+    for (sid, fh), key in versions.items():
+        text, _, error = extract_content(content[key].decode("utf-8", "replace"))
+        want.append((sid, fh, "failed" if error else "ok", error, text))
+    assert not compare.diff(compare.spark_rows(crawl.decision_texts(landing, objects)), want)
