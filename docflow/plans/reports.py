@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.operators.joins import broadcast_if_small
+from docflow.operators.ranges import range_join
 from docflow.plans import crawl
 from docflow.plans.commit import transform_batch
 from docflow.plans.landing import LandPlan
@@ -82,13 +82,12 @@ def run_report(store: Store, runs: DataFrame, landed: DataFrame, batch_id: int =
         F.date_format("start_date", "yyyy-MM-dd").alias("lo"),
         F.date_format("end_date", "yyyy-MM-dd").alias("hi"),
     )
-    small = broadcast_if_small(ranges)
     landing = store.read("landing", before=batch_id)
-    in_some = landing.join(small, F.col("published_date").between(F.col("lo"), F.col("hi")), "left_semi")
+    in_some = range_join(landing, "published_date", ranges, how="left_semi")
     outcomes = transform_batch(store, None, None, batch_id, landing=in_some)
     s = F.col("status")
     per_run = (
-        outcomes.join(small, F.col("published_date").between(F.col("lo"), F.col("hi")))
+        range_join(outcomes, "published_date", ranges)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("found"),

@@ -82,3 +82,21 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_join(big, small, ["k"], heavy_keys(counts, ["k"], "count", top=2), F.col("seq"), "left", salts=7)
     plain = big.join(small, "k", "left")
     assert sorted(map(tuple, salted.select("seq", "k", "v").collect())) == sorted(map(tuple, plain.select("seq", "k", "v").collect()))
+
+
+def test_range_join_against_brute_force(spark):
+    from docflow.operators.ranges import range_join
+
+    # Made-up published texts: valid dates, an impossible month, a bare year, short and non-digit texts.
+    texts = ["2015-06-15", "2015-13-01", "2015", "2", "1:ab", "n/a", None, "1999-12-31", "2000-01-01",
+             "2016-06-30", "2016-06-30x", "2015-05-31", "0999-01-01", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, published_date string")
+    ranges_list = [(1, "1999-06-01", "2001-02-28"), (2, "2015-06-01", "2016-06-30"), (3, "2015-01-01", "2015-01-31")]
+    ranges = spark.createDataFrame(ranges_list, "run_id int, lo string, hi string")
+    pairs = sorted((i, r) for i, t in enumerate(texts) for r, lo, hi in ranges_list if t is not None and lo <= t <= hi)
+    for limit in (10_000, 0):
+        got = sorted((r.id, r.run_id) for r in range_join(rows, "published_date", ranges, broadcast_rows=limit).collect())
+        assert got == pairs
+        semi = range_join(rows, "published_date", ranges, how="left_semi", broadcast_rows=limit)
+        assert sorted(r.id for r in semi.collect()) == sorted({i for i, _ in pairs})
+        assert semi.columns == ["id", "published_date"]
