@@ -282,11 +282,13 @@ def unchanged_check(fetches: DataFrame, landing: DataFrame, salts: int | None =
     Only stored versions are compared, not earlier fetches of the batch.
     """
     good = good_fetches(prepare_fetches(fetches)).select("fetch_seq", *PAIR)
-    latest = latest_versions(landing).select("source_identity", F.col("file_hash").alias("latest_hash"))
+    # Joined on the (identity, hash) pair, so an identity with very many stored
+    # versions spreads over tasks instead of meeting its latest row in one.
+    latest = latest_versions(landing).select(*PAIR, F.lit(True).alias("is_latest"))
     stored = (
         prior_versions(landing).select(*PAIR)
-        .join(latest, "source_identity")
-        .select(*PAIR, F.when(F.col("file_hash") == F.col("latest_hash"), "latest").otherwise("older").alias("match"))
+        .join(latest, PAIR, "left")
+        .select(*PAIR, F.when(F.col("is_latest"), "latest").otherwise("older").alias("match"))
     )
     hot = heavy_keys(version_arrivals(good), PAIR, "fetches")
     joined = salted_join(good, stored, PAIR, hot, F.col("fetch_seq"), "left", salts)
