@@ -34,9 +34,29 @@ def content_type_base(ct: Column) -> Column:
     return F.lower(F.substring_index(ct, ";", 1))
 
 
+#: Bytes of a document read to decide how it starts.
+SNIFF_BYTES = 1024
+#: Characters of the longest start tested for (``<!doctype html``).
+_LONGEST_START = 14
+
+
+def starts_like(raw: Column, pattern: str, decode, blank: str) -> Column:
+    """``pattern`` (anchored at the start) holds for the decoded bytes.
+
+    Only the first :data:`SNIFF_BYTES` bytes are decoded and tested. A
+    document whose head is all (or nearly all) leading ``blank`` characters is
+    tested whole, so the answer is always that of the full document, while a
+    large pdf is never decoded just to look at its first characters.
+    """
+    head = decode(F.substring(raw, 1, SNIFF_BYTES))
+    rest = F.regexp_replace(head, rf"^{blank}+", "")
+    cut = (F.length(rest) < _LONGEST_START) & (F.length(raw) > SNIFF_BYTES)
+    return F.when(cut, decode(raw).rlike(pattern)).otherwise(head.rlike(pattern))
+
+
 def looks_like_html(raw: Column) -> Column:
     """Bytes start, after ASCII whitespace and ignoring case, with an HTML tag."""
-    return F.decode(raw, "ISO-8859-1").rlike(_HTML_SNIFF)
+    return starts_like(raw, _HTML_SNIFF, lambda b: F.decode(b, "ISO-8859-1"), r"[ \t\n\r\x0B\f]")
 
 
 def detect_extension(raw: Column, content_type: Column, document_url: Column) -> Column:

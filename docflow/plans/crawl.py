@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.dates import published_date
+from docflow.functions.filetype import starts_like
 from docflow.functions.hashing import source_identity
 from docflow.functions.text import strip_ws
 from docflow.functions.urls import ALLOWED_DOMAIN, host_allowed, query_param
@@ -211,9 +212,14 @@ def search_coverage(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 _HTML_START = r"(?iU)^\s*<(!doctype html|html)"
 
 
+def _utf8(raw):
+    """Bytes read as UTF-8, invalid sequences replaced."""
+    return F.make_valid_utf8(raw.cast("string"))
+
+
 def detail_facts(fetches: DataFrame) -> DataFrame:
     """Title, document link and container presence of every fetched HTML page."""
-    html = fetches.filter(F.make_valid_utf8(F.col("raw_bytes").cast("string")).rlike(_HTML_START))
+    html = fetches.filter(starts_like(F.col("raw_bytes"), _HTML_START, _utf8, r"(?U)[\s\x{1c}-\x{1f}]"))
     return html.select("fetch_seq", detail_facts_udf(F.col("raw_bytes")).alias("d")).select(
         "fetch_seq", "d.page_title", "d.download_href", "d.has_container"
     )

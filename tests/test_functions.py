@@ -125,3 +125,24 @@ def test_host_allowed(spark):
     got = one_col(spark, ["decisions-portal.example", "WWW.Decisions-Portal.example", "decisions-portal.example.net",
                           "xdecisions-portal.example"], host_allowed)
     assert got == [True, True, False, False]
+
+
+def test_html_sniff_reads_a_head_but_answers_for_the_whole_document(spark):
+    import re
+
+    from docflow.functions.filetype import SNIFF_BYTES, looks_like_html, starts_like
+    from docflow.plans.crawl import _HTML_START, _utf8
+
+    # Made-up document starts: whitespace runs that end just before, at and after the sniffed head.
+    bodies = [b" " * n + tag for n in (0, SNIFF_BYTES - 20, SNIFF_BYTES - 8, SNIFF_BYTES - 1, SNIFF_BYTES, 3000)
+              for tag in (b"<!DOCTYPE html><p>x", b"<HTML>", b"<body>")]
+    bodies += [b"\xc2\xa0" * 600 + b"<html>", b"%PDF-1.7" + b"\x00" * 5000, b"", b"\t\r\n<!doctype html>"]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bodies)], "i int, raw binary")
+    got = {r.i: (r.latin, r.utf) for r in df.select(
+        "i", looks_like_html(F.col("raw")).alias("latin"),
+        starts_like(F.col("raw"), _HTML_START, _utf8, r"(?U)[\s\x{1c}-\x{1f}]").alias("utf"),
+    ).collect()}
+    for i, b in enumerate(bodies):
+        latin = re.match(r"[ \t\n\r\x0b\f]*<(!doctype html|html)", b.decode("latin-1"), re.I) is not None
+        utf = re.match(r"\s*<(!doctype html|html)", b.decode("utf-8", "replace"), re.I) is not None
+        assert got[i] == (latin, utf), (i, b[:40])
