@@ -71,3 +71,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     to a shuffle join instead of flooding every executor.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+#: Most keys broadcast to filter a scan of large rows (documents) before a join.
+KEY_FILTER_ROWS = 5_000_000
+
+
+def keep_keys(big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = KEY_FILTER_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` columns occur in ``keys``.
+
+    ``big`` carries large values (document bytes) and ``keys`` names the few
+    rows a job needs. When ``keys`` has at most ``max_rows`` rows it is
+    broadcast and the filter runs inside the scan tasks of ``big``, so only
+    the wanted rows ever reach a shuffle; beyond that it is a shuffle
+    semi-join.
+    """
+    wanted = keys.select(*on)
+    return big.join(broadcast_if_small(wanted, max_rows), on, "left_semi")

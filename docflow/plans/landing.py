@@ -23,6 +23,7 @@ Plan shape, chosen for large and skewed fetch streams:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ from docflow.functions.filetype import SUPPORTED_EXTENSIONS, with_file_type
 from docflow.functions.hashing import sha256_hex, source_identity
 from docflow.functions.names import landing_base_path, landing_versioned_path
 from docflow.functions.text import blank_to_null, is_blank, normalise_title, strip_ws
-from docflow.operators.joins import heavy_keys, salted_join
+from docflow.operators.joins import heavy_keys, keep_keys, salted_join
 from docflow.schemas import LANDING_COLUMNS
 from docflow.session import stage
 
@@ -97,7 +98,12 @@ class LandPlan:
     new_versions: DataFrame
     outcomes: DataFrame
     rows: DataFrame
-    objects: DataFrame
+    make_objects: Callable[[], DataFrame]
+
+    @property
+    def objects(self) -> DataFrame:
+        """Objects the run writes (built on first use: it sizes the key list it broadcasts)."""
+        return self.make_objects()
 
 
 def _new_version_paths(new: DataFrame, landing: DataFrame, objects: DataFrame) -> DataFrame:
@@ -218,13 +224,18 @@ def plan_landing(
     outcomes = good_out.unionByName(failed_out)
 
     rows = landing_row_columns(new_versions, ingested_at)
-    new_objects = (
-        first_writer_per_path(new_versions)
-        .select("fetch_seq", F.col("file_path").alias("path"), F.col("stored_type").alias("content_type"))
-        .join(objects.filter(F.col("bucket") == LANDING_BUCKET).select("path"), "path", "left_anti")
-        .join(fetches.select("fetch_seq", F.col("raw_bytes").alias("content")), "fetch_seq")
-        .select("path", F.lit(LANDING_BUCKET).alias("bucket"), "content", "content_type", "fetch_seq")
-    )
+
+    def new_objects() -> DataFrame:
+        free = (
+            first_writer_per_path(new_versions)
+            .select("fetch_seq", F.col("file_path").alias("path"), F.col("stored_type").alias("content_type"))
+            .join(objects.filter(F.col("bucket") == LANDING_BUCKET).select("path"), "path", "left_anti")
+        )
+        content = keep_keys(fetches.select("fetch_seq", F.col("raw_bytes").alias("content")), free, ["fetch_seq"])
+        return free.join(content, "fetch_seq").select(
+            "path", F.lit(LANDING_BUCKET).alias("bucket"), "content", "content_type", "fetch_seq"
+        )
+
     return LandPlan(prepared, arrivals, new_versions, outcomes, rows, new_objects)
 
 
