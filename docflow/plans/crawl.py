@@ -19,6 +19,7 @@ from docflow.functions.hashing import source_identity
 from docflow.functions.text import strip_ws
 from docflow.functions.urls import ALLOWED_DOMAIN, host_allowed, query_param
 from docflow.operators.html import detail_facts_udf, extract_content_udf, result_page_facts_udf
+from docflow.operators.joins import keep_keys
 from docflow.plans.landing import MISSING_ID_OR_URL
 
 SEARCH = ["body", "partition_start"]
@@ -233,6 +234,7 @@ def decision_texts(landing: DataFrame, objects: DataFrame) -> DataFrame:
         .dropDuplicates(["source_identity", "file_hash"])
     )
     content = objects.select(F.col("bucket").alias("landing_bucket"), F.col("path").alias("file_path"), "content")
+    content = keep_keys(content, rows, ["landing_bucket", "file_path"])
     j = rows.join(content, ["landing_bucket", "file_path"])
     x = j.select("source_identity", "file_hash", extract_content_udf(F.col("content")).alias("x"))
     return x.select(
