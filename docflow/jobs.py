@@ -287,6 +287,19 @@ def change_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.change_rate(read_table(spark, data_dir, "landing_records"))
 
 
+def shared_content_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content hashes stored under several identities once the fetch batch is landed."""
+    t, plan = _land(spark, data_dir)
+    rows, _ = L.state_after(t.landing_records, t.objects, plan)
+    return A.shared_content(rows)
+
+
+def transform_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions still waiting for a processed rendition."""
+    t = Tables(spark, data_dir)
+    return A.transform_backlog(t.landing_records, t.processed_records)
+
+
 # --- transform ------------------------------------------------------------------------
 
 

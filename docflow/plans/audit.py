@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.hashing import sha256_hex, transformation_identity
 from docflow.functions.names import landing_base_path, path_month, safe_component
+from docflow.functions.text import strip_ws
 from docflow.operators.scans import global_row_number
 from docflow.schemas import LANDING_COLUMNS, PROCESSED_COLUMNS
 
@@ -196,3 +197,37 @@ def safe_names(landing: DataFrame) -> DataFrame:
         landing.select(F.col("body").alias("value"))
     ).distinct()
     return values.select("value", safe_component(F.col("value")).alias("safe"))
+
+
+def shared_content(landing: DataFrame) -> DataFrame:
+    """Content hashes stored under more than one identity, with how widely they are shared.
+
+    Equal bytes under several identities usually mean one decision split by
+    an identifier variant (blanks, dashes) or a placeholder document served
+    for many links. Only counts and the smallest identifier are kept, so a
+    hash shared by a huge number of identities is still a small partial
+    aggregate, never a collected list.
+    """
+    versions = landing.select("file_hash", "source_identity", "body", strip_ws(F.col("identifier")).alias("identifier"))
+    return (
+        versions.dropDuplicates(PAIR)
+        .groupBy("file_hash")
+        .agg(
+            F.count(F.lit(1)).alias("identities"),
+            F.count_distinct("body").alias("bodies"),
+            F.count_distinct("identifier").alias("identifiers"),
+            F.min("identifier").alias("first_identifier"),
+        )
+        .filter("identities >= 2")
+    )
+
+
+def transform_backlog(landing: DataFrame, processed: DataFrame) -> DataFrame:
+    """Stored versions that have no processed rendition yet (the transform's open work)."""
+    done = processed.select("transformation_identity")
+    rows = distinct_landing(landing).withColumn(
+        "transformation_identity", transformation_identity(F.col("source_identity"), F.col("file_hash"))
+    )
+    return rows.join(done, "transformation_identity", "left_anti").select(
+        "transformation_identity", *PAIR, "body", "partition_date", "published_date", "file_extension"
+    )

@@ -344,6 +344,24 @@ SELECT partition_date, body, count(*) AS identities, count(*) FILTER (n >= 2) AS
 FROM (SELECT partition_date, body, source_identity, count(DISTINCT file_hash) AS n FROM landing_records GROUP BY 1, 2, 3)
 GROUP BY 1, 2"""
 
+SHARED_CONTENT_IDENTITIES = "WITH " + _LP + ", " + PREPARED.strip() + f""",
+after AS (
+  SELECT DISTINCT source_identity, file_hash, body, {trim('identifier')} AS identifier FROM landing_records
+  UNION
+  SELECT lp.source_identity, lp.file_hash, p.body, {trim('p.identifier')} FROM lp JOIN prepared p USING (fetch_seq)
+)
+SELECT file_hash, count(*) AS identities, count(DISTINCT body) AS bodies,
+  count(DISTINCT identifier) AS identifiers, min(identifier) AS first_identifier
+FROM after GROUP BY file_hash HAVING count(*) >= 2"""
+
+TRANSFORM_BACKLOG = f"""WITH {_DL}
+SELECT source_identity || ':' || file_hash AS transformation_identity, source_identity, file_hash, body,
+  partition_date, published_date, file_extension
+FROM dl
+WHERE NOT EXISTS (
+  SELECT 1 FROM processed_records p WHERE p.transformation_identity = dl.source_identity || ':' || dl.file_hash
+)"""
+
 #: Good shipped log lines as typed events (relation ``ev``, with the raw line).
 _EVENTS = """
 lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM run_log),
@@ -441,6 +459,8 @@ STATEMENTS: dict[str, str] = {
     "unparsable_dates_audit": UNPARSABLE_DATES_AUDIT,
     "versions_per_identity_distribution": VERSIONS_PER_IDENTITY_DISTRIBUTION,
     "change_rate_by_month": CHANGE_RATE_BY_MONTH,
+    "shared_content_identities": SHARED_CONTENT_IDENTITIES,
+    "transform_backlog": TRANSFORM_BACKLOG,
     "ingest_event_log": INGEST_EVENT_LOG,
     "log_quarantine": LOG_QUARANTINE,
     "failures_by_reason": FAILURES_BY_REASON,
