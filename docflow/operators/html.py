@@ -322,7 +322,7 @@ def extract_content(markup: str) -> tuple[str | None, bytes | None, str | None]:
     _drop_chrome(container)
     text = collapse("".join(descendant_texts(container)))
     doc = (
-        '<!doctype html><html><head><meta charset="utf-8"/></head><body>'
+        '<!DOCTYPE html><html><head><meta charset="utf-8"/></head><body>'
         + serialize(container)
         + "</body></html>"
     )
