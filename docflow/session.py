@@ -33,6 +33,21 @@ DEFAULT_CONF = {
 }
 
 
+#: Settings the results depend on (UTC dates and month labels) or that keep
+#: Arrow batches of whole HTML pages small; applied to any session a job runs in.
+REQUIRED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+}
+
+
+def ensure_required(spark: SparkSession) -> None:
+    """Apply :data:`REQUIRED_CONF` to ``spark`` where it differs."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(
     app_name: str = "docflow",
     master: str | None = None,

@@ -11,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docflow.schemas import TABLES
+from docflow.session import ensure_required
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    The session gets the settings the jobs rely on (UTC time zone, small
+    Arrow batches) first, whoever built it.
+    """
+    ensure_required(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
