@@ -4,468 +4,71 @@ Each statement reads views named after the tables and returns the same rows
 (same columns, same order of columns) as the job of the same name. They are
 written from the rules, not from the Spark plans: window functions and
 correlated subqueries where the Spark jobs use grouped minimums and joins.
+The statements live beside the plans they check; this module indexes them.
 """
 
-from docflow.plans.landing_sql import LAND_FETCHES, LANDING_PATHS, PREPARED, UNSAFE, WS, safe, trim
-
-#: Landing decisions as a named relation ``lf`` (one row per fetch).
-_LF = "lf AS (" + LAND_FETCHES.strip() + ")"
-_LP = "lp AS (" + LANDING_PATHS.strip() + ")"
-
-#: Validated run requests as relation ``v``.
-_VALID = rf"""
-r AS (
-  SELECT run_id, {trim('start_date')} AS s, {trim('end_date')} AS e, {trim('partition_months')} AS m,
-         lower({trim('refresh_existing')}) AS f, {trim('body_filter')} AS bf
-  FROM run_requests
-),
-p AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND s NOT LIKE '0000%'
-         THEN try_strptime(s, '%Y-%m-%d')::DATE END AS sd,
-    CASE WHEN regexp_full_match(e, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND e NOT LIKE '0000%'
-         THEN try_strptime(e, '%Y-%m-%d')::DATE END AS ed,
-    CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') THEN TRY_CAST(m AS INTEGER) END AS mo
-  FROM r
-),
-v AS (
-  SELECT *,
-    CASE WHEN s IS NULL OR e IS NULL OR s = '' OR e = '' THEN 'missing_date'
-         WHEN sd IS NULL OR ed IS NULL THEN 'bad_date'
-         WHEN sd > ed THEN 'reversed_range'
-         WHEN mo IS NULL OR mo < 1 THEN 'bad_months' END AS reason
-  FROM p
-)"""
-
-_CHUNKS = _VALID + r""",
-c AS (
-  SELECT run_id, sd, ed, mo, bf,
-    unnest(generate_series(0, ((year(ed) * 12 + month(ed)) - (year(sd) * 12 + month(sd))) // mo)) AS k
-  FROM v WHERE reason IS NULL
-),
-ch AS (
-  SELECT run_id, bf, k::INTEGER AS chunk_no,
-    greatest(date_trunc('month', sd) + to_months(k * mo), sd)::DATE AS ps,
-    least((date_trunc('month', sd) + to_months((k + 1) * mo) - INTERVAL 1 DAY)::DATE, ed) AS pe
-  FROM c
-)"""
-
-VALIDATE_RUN_REQUESTS = "WITH " + _VALID + """
-SELECT run_id, reason IS NULL AS valid, reason, sd AS start_date, ed AS end_date, mo AS months,
-       coalesce(f IN ('true', '1', 'yes', 'on'), false) AS refresh
-FROM v"""
-
-GENERATE_PARTITIONS = "WITH " + _CHUNKS + """
-SELECT run_id, chunk_no, ps AS partition_start, pe AS partition_end, strftime(ps, '%Y-%m') AS partition_date FROM ch"""
-
-PLAN_SEARCHES = "WITH " + _CHUNKS + rf"""
-SELECT ch.run_id, strftime(ps, '%Y-%m') AS partition_date, strftime(ps, '%Y-%m-%d') AS partition_start,
-  strftime(pe, '%Y-%m-%d') AS partition_end, b.body,
-  'https://www.decisions-portal.example/en/search/?decisions=1&from=' || strftime(ps, '%d') || '%2F' || strftime(ps, '%m')
-    || '%2F' || strftime(ps, '%Y') || '&to=' || strftime(pe, '%d') || '%2F' || strftime(pe, '%m') || '%2F'
-    || strftime(pe, '%Y') || '&legislationsub=&body=' || b.site_code AS search_url
-FROM ch JOIN bodies b
-  ON ch.bf IS NULL OR ch.bf = ''
-  OR list_contains(list_transform(string_split(ch.bf, ','), lambda x: {trim('x')}), b.body)"""
-
-RUN_REQUEST_REJECTIONS = "WITH " + _VALID + """
-SELECT reason, count(*) AS runs,
-  sum(CASE WHEN reason IS NULL THEN ((year(ed) * 12 + month(ed)) - (year(sd) * 12 + month(sd))) // mo + 1 ELSE 0 END)::BIGINT AS chunks
-FROM v GROUP BY reason"""
-
-_PDATE = rf"""CASE WHEN published_text IS NULL OR published_text = '' THEN NULL
-  ELSE coalesce(iso, {trim('published_text')}) END"""
-
-_ISO = rf"""(SELECT CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND t NOT LIKE '%/0000'
-   THEN strftime(try_strptime(split_part(t, '/', 3) || '-' || lpad(split_part(t, '/', 2), 2, '0') || '-'
-        || lpad(split_part(t, '/', 1), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END
-   FROM (SELECT {trim('published_text')} AS t))"""
-
-PUBLISHED_DATE_NORMALISE = rf"""
-SELECT fetch_seq, {_PDATE} AS published_date, coalesce(iso IS NOT NULL AND published_text IS NOT NULL, false) AS parsed
-FROM (SELECT *, {_ISO} AS iso FROM fetches)"""
-
-SOURCE_IDENTITY_KEYS = rf"""
-SELECT fetch_seq, sha256(body || ':' || identifier) AS source_identity, {trim('identifier')} AS identifier_clean
-FROM fetches WHERE identifier IS NOT NULL AND {trim('identifier')} <> ''"""
-
-TITLE_NORMALISE = rf"""
-SELECT fetch_seq, nullif({trim("regexp_replace(title, '" + WS + "+', ' ', 'g')")}, '') AS title_clean FROM fetches"""
-
-_STORED = """CASE
-  WHEN (document_url IS NOT NULL AND document_url <> '') AND ext = 'html'
-       AND NOT (ct LIKE '%html%' OR upath LIKE '%.html' OR upath LIKE '%.htm') THEN 'text/html'
-  WHEN ct <> '' THEN ct
-  WHEN ext = 'pdf' THEN 'application/pdf'
-  WHEN ext = 'docx' THEN 'application/vnd.openxmlformats-officedocument.wordprocessingml.document'
-  WHEN ext = 'doc' THEN 'application/msword'
-  WHEN ext = 'html' THEN 'text/html'
-  ELSE 'application/octet-stream' END"""
-
-DETECT_FILE_TYPE = "WITH " + PREPARED.strip() + f"""
-SELECT fetch_seq, ext AS extension, {_STORED} AS content_type FROM prepared"""
-
-CONTENT_HASHES = """
-SELECT 'fetch' AS source, fetch_seq::VARCHAR AS ref, sha256(raw_bytes) AS hash, octet_length(raw_bytes) AS size FROM fetches
-UNION ALL
-SELECT 'object', path, sha256(content), octet_length(content) FROM objects"""
-
-RECORD_CONTEXT = rf"""
-SELECT fetch_seq, substr(partition_start, 1, 7) AS partition_date, body, {trim('identifier')} AS identifier,
-  coalesce(nullif(document_url, ''), source_url) AS url
-FROM fetches"""
-
-IDENTIFIER_ANOMALIES = rf"""
-SELECT identifier, identifier <> {trim('identifier')} AS padded, {trim('identifier')} = '' AS empty,
-  regexp_matches(identifier, '[^\x00-\x7f]') AS non_ascii, regexp_matches(identifier, '{UNSAFE}') AS unsafe,
-  count(*) AS fetches
-FROM fetches WHERE identifier IS NOT NULL GROUP BY identifier"""
-
-CONTENT_TYPE_MISMATCHES = "WITH " + PREPARED.strip() + f""",
-t AS (SELECT lower(split_part(content_type, ';', 1)) AS declared, ext, {_STORED} AS stored FROM prepared)
-SELECT declared, ext AS extension, count(*) AS fetches FROM t
-WHERE declared IS NULL OR declared <> stored OR ext = 'bin'
-GROUP BY declared, ext"""
-
-FETCH_VOLUME_BY_BODY_DAY = rf"""
-SELECT body, fetched_at::DATE AS day, count(*) AS fetches, sum(octet_length(raw_bytes))::BIGINT AS bytes,
-  count(DISTINCT nullif({trim('identifier')}, '')) AS distinct_identities
-FROM fetches GROUP BY body, day"""
-
-LATE_FETCHES = """
-SELECT fetch_seq, fetched_at, (epoch_us(prior_max) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
-FROM (SELECT *, max(fetched_at) OVER (ORDER BY fetch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
-      FROM fetches)
-WHERE fetched_at < prior_max"""
-
-_DL = "dl AS (SELECT DISTINCT * FROM landing_records)"
-
-SAFE_FILENAMES = f"""
-SELECT value, {safe('value')} AS safe FROM (
-  SELECT identifier AS value FROM landing_records UNION SELECT body FROM landing_records)"""
-
-PROCESSED_PATHS = f"""WITH {_DL}
-SELECT source_identity || ':' || file_hash AS transformation_identity,
-  'processed/' || {safe('body')} || '/' || partition_date || '/' || left(file_hash, 12) || '/' || {safe('identifier')}
-    || '.' || file_extension AS transformed_file_path,
-  CASE WHEN file_extension = 'html' THEN 'text/html' ELSE coalesce(source_content_type, 'application/octet-stream') END
-    AS output_content_type
-FROM dl"""
-
-LATEST_VERSION_PER_IDENTITY = f"""WITH {_DL}
-SELECT source_identity, arg_max(file_hash, (ingested_at, file_hash)) AS file_hash,
-  arg_max(file_path, (ingested_at, file_hash)) AS file_path, max(ingested_at) AS ingested_at,
-  count(DISTINCT file_hash) AS versions
-FROM dl GROUP BY source_identity"""
-
-FIRST_OCCURRENCE_IN_BATCH = "WITH " + PREPARED.strip() + """
-SELECT source_identity, file_hash, min(fetch_seq) AS first_fetch_seq, count(*) AS fetches, max(fetch_seq) AS last_fetch_seq
-FROM prepared WHERE source_identity IS NOT NULL GROUP BY source_identity, file_hash"""
-
-VERSION_NUMBERS = "WITH " + PREPARED.strip() + f""", {_DL},
-prior AS (SELECT DISTINCT source_identity, file_hash, ingested_at FROM dl),
-new AS (
-  SELECT source_identity, file_hash, min(fetch_seq) AS seq FROM prepared WHERE reason IS NULL
-  GROUP BY source_identity, file_hash
-),
-allv AS (
-  SELECT source_identity, file_hash, 0 AS o, ingested_at, NULL::BIGINT AS seq, 'prior' AS origin FROM prior
-  UNION ALL
-  SELECT n.source_identity, n.file_hash, 1, NULL, n.seq, 'new' FROM new n
-  WHERE NOT EXISTS (SELECT 1 FROM prior p WHERE p.source_identity = n.source_identity AND p.file_hash = n.file_hash)
-)
-SELECT source_identity, file_hash,
-  row_number() OVER (PARTITION BY source_identity ORDER BY o, ingested_at, seq, file_hash)::INTEGER AS version_no, origin
-FROM allv"""
-
-UNCHANGED_CHECK = "WITH " + PREPARED.strip() + f""", {_DL},
-latest AS (SELECT source_identity, arg_max(file_hash, (ingested_at, file_hash)) AS lh FROM dl GROUP BY source_identity)
-SELECT p.fetch_seq, p.source_identity, p.file_hash,
-  CASE WHEN p.file_hash = l.lh THEN 'latest'
-       WHEN EXISTS (SELECT 1 FROM dl d WHERE d.source_identity = p.source_identity AND d.file_hash = p.file_hash) THEN 'older'
-       ELSE 'none' END AS match
-FROM prepared p LEFT JOIN latest l USING (source_identity)
-WHERE p.reason IS NULL"""
-
-LANDING_RANGE = f"""WITH {_DL}
-SELECT row_number() OVER (ORDER BY published_date COLLATE "binary", source_identity, file_hash) AS rank,
-  source_identity, file_hash, identifier, title, description, published_date, body, source_url, document_url,
-  partition_date, partition_start, partition_end, source_content_type, file_extension, landing_bucket, file_path,
-  ingested_at
-FROM dl WHERE published_date BETWEEN '2015-06-01' AND '2016-06-30'"""
-
-ATTACH_LANDING_BYTES = f"""WITH {_DL}
-SELECT d.source_identity, d.file_hash, d.file_path, o.path IS NOT NULL AS present, octet_length(o.content) AS size,
-  CASE WHEN o.path IS NOT NULL THEN sha256(o.content) = d.file_hash END AS hash_ok
-FROM dl d LEFT JOIN objects o ON o.bucket = d.landing_bucket AND o.path = d.file_path"""
-
-LANDING_ROWS = "WITH " + _LP + ", " + PREPARED.strip() + rf""",
-dates AS (SELECT fetch_seq, {_PDATE} AS published_date FROM (SELECT *, {_ISO} AS iso FROM fetches))
-SELECT lp.source_identity, lp.file_hash, {trim('p.identifier')} AS identifier,
-  nullif({trim("regexp_replace(p.title, '" + WS + "+', ' ', 'g')")}, '') AS title,
-  nullif({trim('p.description')}, '') AS description, d.published_date, p.body, p.source_url, p.document_url,
-  substr(p.partition_start, 1, 7) AS partition_date, p.partition_start, p.partition_end,
-  {_STORED} AS source_content_type,
-  p.ext AS file_extension, 'landing' AS landing_bucket, lp.file_path
-FROM lp JOIN prepared p USING (fetch_seq) JOIN dates d USING (fetch_seq)"""
-
-NEW_LANDING_OBJECTS = "WITH " + _LP + ", " + PREPARED.strip() + f"""
-SELECT lp.file_path AS path, 'landing' AS bucket, p.raw_bytes AS content,
-  {_STORED} AS content_type,
-  lp.fetch_seq
-FROM lp JOIN prepared p USING (fetch_seq)
-WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = 'landing' AND o.path = lp.file_path)
-  AND lp.fetch_seq = (SELECT min(l2.fetch_seq) FROM lp l2 WHERE l2.file_path = lp.file_path)"""
-
-LANDING_HISTORY_VIEW = "WITH " + _LP + f""", {_DL},
-allv AS (
-  SELECT source_identity, file_hash, file_path, 'prior' AS origin, 0 AS o, epoch_us(ingested_at) AS t, 0 AS s FROM dl
-  UNION ALL SELECT source_identity, file_hash, file_path, 'new', 1, 0, fetch_seq FROM lp
-)
-SELECT source_identity, file_hash, file_path, origin,
-  row_number() OVER (PARTITION BY source_identity ORDER BY o DESC, t DESC, s DESC, file_hash DESC) = 1 AS is_latest
-FROM allv"""
-
-LAND_RERUN = "WITH " + _LF + """
-SELECT CASE WHEN status = 'failed' THEN 'failed' ELSE 'unchanged' END AS status, count(*) AS fetches
-FROM lf GROUP BY 1"""
-
-FETCH_REPEAT_RATES = "WITH " + _LF + """
-SELECT f.body, count(*) AS fetches, count(*) FILTER (status = 'landed') AS landed,
-  count(*) FILTER (status = 'unchanged') AS unchanged, count(*) FILTER (status = 'failed') AS failed,
-  count(*) FILTER (status = 'unchanged') / count(*) AS unchanged_share
-FROM lf JOIN fetches f USING (fetch_seq) GROUP BY f.body"""
-
-STREAM_LAND_FETCHES = "WITH " + _LF + """
-SELECT source_identity, file_hash, file_path, fetch_seq FROM lf WHERE status = 'landed'"""
-
-STREAM_DEDUPE_FETCHES = "WITH " + PREPARED.strip() + """
-SELECT source_identity, file_hash, min(fetch_seq) AS fetch_seq
-FROM prepared WHERE source_identity IS NOT NULL GROUP BY source_identity, file_hash"""
-
-_COPY = f"""{_DL},
-rows AS (
-  SELECT * FROM dl WHERE file_extension IN ('pdf', 'doc', 'docx')
-    AND published_date BETWEEN '2010-01-01' AND '2022-12-31'
-),
-out AS (
-  SELECT r.*, r.source_identity || ':' || r.file_hash AS ti, sha256(o.content) AS oh, o.path IS NOT NULL AS present,
-    (SELECT first(transformed_file_hash) FROM processed_records pr
-     WHERE pr.transformation_identity = r.source_identity || ':' || r.file_hash) AS sh,
-    EXISTS (SELECT 1 FROM processed_records pr WHERE pr.transformation_identity = r.source_identity || ':' || r.file_hash) AS stored
-  FROM rows r LEFT JOIN objects o ON o.bucket = r.landing_bucket AND o.path = r.file_path
-),
-cls AS (
-  SELECT *, CASE WHEN NOT present THEN 'failed' WHEN NOT stored THEN 'new' WHEN sh = oh THEN 'unchanged'
-                 ELSE 'conflict' END AS status
-  FROM out
-)"""
-
-TRANSFORM_COPY_DOCUMENTS = f"""WITH {_COPY}
-SELECT ti AS transformation_identity, status,
-  'processed/' || {safe('body')} || '/' || partition_date || '/' || left(file_hash, 12) || '/' || {safe('identifier')}
-    || '.' || file_extension AS transformed_file_path,
-  CASE WHEN status <> 'failed' THEN oh END AS transformed_file_hash
-FROM cls"""
-
-TRANSFORMATION_SUMMARY = f"""WITH {_COPY}
-SELECT count(*) AS found, count(*) FILTER (status = 'new') AS succeeded, count(*) FILTER (status = 'unchanged') AS skipped,
-  count(*) FILTER (status IN ('failed', 'conflict')) AS failed
-FROM cls"""
-
-FAILURE_GATE = f"""WITH {_COPY}
-SELECT count(*) FILTER (status IN ('failed', 'conflict')) AS failed_records,
-  count(*) FILTER (status IN ('failed', 'conflict')) > 0 AS run_failed
-FROM cls"""
-
-TRANSFORM_IDEMPOTENCY_CHECK = """
-SELECT p.transformation_identity,
-  CASE WHEN o.path IS NULL THEN 'missing' WHEN sha256(o.content) = p.transformed_file_hash THEN 'unchanged'
-       ELSE 'conflict' END AS outcome
-FROM processed_records p LEFT JOIN objects o ON o.bucket = p.landing_bucket AND o.path = p.landing_file_path
-WHERE p.file_extension IN ('pdf', 'doc', 'docx')"""
-
-LANDING_VS_PROCESSED_COUNTS = f"""WITH {_DL},
-l AS (SELECT partition_date, count(*) AS landed FROM dl GROUP BY 1),
-p AS (SELECT partition_date, count(*) AS processed FROM processed_records GROUP BY 1)
-SELECT coalesce(l.partition_date, p.partition_date) AS partition_date, coalesce(landed, 0) AS landed,
-  coalesce(processed, 0) AS processed, coalesce(landed, 0) - coalesce(processed, 0) AS gap
-FROM l FULL OUTER JOIN p ON l.partition_date = p.partition_date"""
-
-OBJECT_COUNTS_BY_ZONE_MONTH = r"""
-SELECT bucket, nullif(regexp_extract(path, '/([0-9]{4}-[0-9]{2})/', 1), '') AS month, count(*) AS objects,
-  sum(octet_length(content))::BIGINT AS bytes
-FROM objects GROUP BY 1, 2"""
-
-UNIQUENESS_AUDIT = """
-SELECT 'landing' AS table_name, source_identity || ':' || file_hash AS key_value, count(*) AS copies,
-  count(DISTINCT landing_records) = 1 AS identical
-FROM landing_records GROUP BY 2 HAVING count(*) > 1
-UNION ALL
-SELECT 'processed', transformation_identity, count(*), count(DISTINCT processed_records) = 1
-FROM processed_records GROUP BY 2 HAVING count(*) > 1"""
-
-LINEAGE_CHECK = """
-SELECT p.transformation_identity,
-  EXISTS (SELECT 1 FROM landing_records l WHERE l.file_path = p.landing_file_path AND l.landing_bucket = p.landing_bucket
-          AND l.file_hash = p.landing_file_hash AND l.source_identity = p.source_identity) AS landing_found,
-  p.transformation_identity = p.source_identity || ':' || p.landing_file_hash AS identity_ok,
-  EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.landing_bucket AND o.path = p.landing_file_path) AS object_found,
-  o2.path IS NOT NULL AS output_found,
-  CASE WHEN o2.path IS NOT NULL THEN sha256(o2.content) = p.transformed_file_hash END AS output_hash_ok
-FROM processed_records p LEFT JOIN objects o2 ON o2.bucket = p.processed_bucket AND o2.path = p.transformed_file_path"""
-
-ORPHAN_OBJECTS = """
-SELECT path, bucket, octet_length(content) AS size, stored_at FROM objects o
-WHERE NOT EXISTS (SELECT 1 FROM landing_records l WHERE l.landing_bucket = o.bucket AND l.file_path = o.path)
-  AND NOT EXISTS (SELECT 1 FROM processed_records p WHERE p.processed_bucket = o.bucket AND p.transformed_file_path = o.path)"""
-
-PATH_COLLISIONS = f"""
-WITH b AS (
-  SELECT *, 'landing/' || {safe('body')} || '/' || partition_date || '/' || {safe('identifier')} || '.' || file_extension AS base_path
-  FROM landing_records
-)
-SELECT base_path, count(DISTINCT source_identity) AS identities,
-  max(CASE WHEN file_path = base_path THEN source_identity END) AS holder
-FROM b GROUP BY base_path HAVING count(DISTINCT source_identity) >= 2"""
-
-UNPARSABLE_DATES_AUDIT = f"""WITH {_DL}
-SELECT body, published_date, count(*) AS versions FROM dl
-WHERE published_date IS NULL OR NOT regexp_full_match(published_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-GROUP BY body, published_date"""
-
-VERSIONS_PER_IDENTITY_DISTRIBUTION = """
-SELECT body, versions, count(*) AS identities FROM (
-  SELECT body, source_identity, count(DISTINCT file_hash) AS versions FROM landing_records GROUP BY 1, 2
-) GROUP BY 1, 2"""
-
-CHANGE_RATE_BY_MONTH = """
-SELECT partition_date, body, count(*) AS identities, count(*) FILTER (n >= 2) AS changed, sum(n)::BIGINT AS versions
-FROM (SELECT partition_date, body, source_identity, count(DISTINCT file_hash) AS n FROM landing_records GROUP BY 1, 2, 3)
-GROUP BY 1, 2"""
-
-SHARED_CONTENT_IDENTITIES = "WITH " + _LP + ", " + PREPARED.strip() + f""",
-after AS (
-  SELECT DISTINCT source_identity, file_hash, body, {trim('identifier')} AS identifier FROM landing_records
-  UNION
-  SELECT lp.source_identity, lp.file_hash, p.body, {trim('p.identifier')} FROM lp JOIN prepared p USING (fetch_seq)
-)
-SELECT file_hash, count(*) AS identities, count(DISTINCT body) AS bodies,
-  count(DISTINCT identifier) AS identifiers, min(identifier) AS first_identifier
-FROM after GROUP BY file_hash HAVING count(*) >= 2"""
-
-TRANSFORM_BACKLOG = f"""WITH {_DL}
-SELECT source_identity || ':' || file_hash AS transformation_identity, source_identity, file_hash, body,
-  partition_date, published_date, file_extension
-FROM dl
-WHERE NOT EXISTS (
-  SELECT 1 FROM processed_records p WHERE p.transformation_identity = dl.source_identity || ':' || dl.file_hash
-)"""
-
-#: Good shipped log lines as typed events (relation ``ev``, with the raw line).
-_EVENTS = """
-lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM run_log),
-parsed AS (SELECT file_name, line_no, CASE WHEN json_valid(line) THEN line END AS j FROM lines),
-good AS (
-  SELECT *, TRY_CAST(j ->> '$.timestamp' AS TIMESTAMPTZ) AS ts FROM parsed
-  WHERE j IS NOT NULL AND coalesce(json_type(j) = 'OBJECT', false)
-    AND coalesce(json_type(j, '$.timestamp') = 'VARCHAR', false) AND coalesce(json_type(j, '$.event') = 'VARCHAR', false)
-),
-ev AS (
-  SELECT file_name, line_no, ts, j ->> '$.event' AS event,
-    j ->> '$.partition_date' AS partition_date, j ->> '$.body' AS body, j ->> '$.identifier' AS identifier,
-    j ->> '$.url' AS url, j ->> '$.reason' AS reason, j ->> '$.file_hash' AS file_hash,
-    j ->> '$.transformed_file_hash' AS transformed_file_hash,
-    TRY_CAST(j ->> '$.status_code' AS BIGINT) AS status_code, TRY_CAST(j ->> '$.page_number' AS BIGINT) AS page_number,
-    TRY_CAST(j ->> '$.records_found' AS BIGINT) AS records_found,
-    TRY_CAST(j ->> '$.expected_results' AS BIGINT) AS expected_results, j AS line
-  FROM good WHERE ts IS NOT NULL
-)"""
-
-INGEST_EVENT_LOG = "WITH " + _EVENTS + """
-SELECT * EXCLUDE (line) FROM ev"""
-
-LOG_QUARANTINE = "WITH " + _EVENTS + """
-SELECT file_name, line_no, 'unparsable' AS reason FROM lines l
-WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.file_name = l.file_name AND ev.line_no = l.line_no)"""
-
-FAILURES_BY_REASON = "WITH " + _EVENTS + """
-SELECT event, reason, body, partition_date, count(*) AS failures FROM ev
-WHERE event IN ('record_failed', 'request_failed', 'transformation_failed') GROUP BY ALL"""
-
-EVENT_COUNTS_BY_DAY = "WITH " + _EVENTS + """
-SELECT ts::DATE AS day, event, count(*) AS events FROM ev GROUP BY ALL"""
-
-REQUEST_FAILURES_BY_STATUS = "WITH " + _EVENTS + """
-SELECT status_code, body, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts FROM ev
-WHERE event = 'request_failed' GROUP BY ALL"""
-
-RUN_DURATIONS = "WITH " + _EVENTS + """
-SELECT file_name, min(ts) AS started, max(ts) AS ended, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds,
-  count(*) AS events,
-  arg_max(TRY_CAST(line ->> '$.counters.found' AS BIGINT), line_no)
-    FILTER (event IN ('run_summary', 'transformation_summary')) AS summary_found,
-  arg_max(TRY_CAST(line ->> '$.counters.failed' AS BIGINT), line_no)
-    FILTER (event IN ('run_summary', 'transformation_summary')) AS summary_failed
-FROM ev GROUP BY file_name"""
-
-STREAM_EVENT_COUNTS = "WITH " + _EVENTS + """
-SELECT event, body, count(*) AS events, max(ts) AS last_ts FROM ev GROUP BY ALL"""
+from docflow.plans import audit_sql
+from docflow.plans import fetch_facts_sql
+from docflow.plans import landing_sql
+from docflow.plans import logs_sql
+from docflow.plans import reports_sql
+from docflow.plans import runs_sql
+from docflow.plans import transform_sql
 
 #: ``landing_rows`` without its run timestamp ``ingested_at``, which SQL cannot know.
-PARTIAL: dict[str, str] = {"landing_rows": LANDING_ROWS}
+PARTIAL: dict[str, str] = {"landing_rows": landing_sql.LANDING_ROWS}
 
 STATEMENTS: dict[str, str] = {
-    "land_fetches": LAND_FETCHES,
-    "landing_paths": LANDING_PATHS,
-    "new_landing_objects": NEW_LANDING_OBJECTS,
-    "landing_history_view": LANDING_HISTORY_VIEW,
-    "land_rerun": LAND_RERUN,
-    "fetch_repeat_rates": FETCH_REPEAT_RATES,
-    "stream_land_fetches": STREAM_LAND_FETCHES,
-    "stream_dedupe_fetches": STREAM_DEDUPE_FETCHES,
-    "validate_run_requests": VALIDATE_RUN_REQUESTS,
-    "generate_partitions": GENERATE_PARTITIONS,
-    "plan_searches": PLAN_SEARCHES,
-    "run_request_rejections": RUN_REQUEST_REJECTIONS,
-    "published_date_normalise": PUBLISHED_DATE_NORMALISE,
-    "source_identity_keys": SOURCE_IDENTITY_KEYS,
-    "title_normalise": TITLE_NORMALISE,
-    "detect_file_type": DETECT_FILE_TYPE,
-    "content_hashes": CONTENT_HASHES,
-    "record_context": RECORD_CONTEXT,
-    "identifier_anomalies": IDENTIFIER_ANOMALIES,
-    "content_type_mismatches": CONTENT_TYPE_MISMATCHES,
-    "fetch_volume_by_body_day": FETCH_VOLUME_BY_BODY_DAY,
-    "late_fetches": LATE_FETCHES,
-    "safe_filenames": SAFE_FILENAMES,
-    "processed_paths": PROCESSED_PATHS,
-    "latest_version_per_identity": LATEST_VERSION_PER_IDENTITY,
-    "first_occurrence_in_batch": FIRST_OCCURRENCE_IN_BATCH,
-    "version_numbers": VERSION_NUMBERS,
-    "unchanged_check": UNCHANGED_CHECK,
-    "landing_range": LANDING_RANGE,
-    "attach_landing_bytes": ATTACH_LANDING_BYTES,
-    "transform_copy_documents": TRANSFORM_COPY_DOCUMENTS,
-    "transformation_summary": TRANSFORMATION_SUMMARY,
-    "failure_gate": FAILURE_GATE,
-    "transform_idempotency_check": TRANSFORM_IDEMPOTENCY_CHECK,
-    "landing_vs_processed_counts": LANDING_VS_PROCESSED_COUNTS,
-    "object_counts_by_zone_month": OBJECT_COUNTS_BY_ZONE_MONTH,
-    "uniqueness_audit": UNIQUENESS_AUDIT,
-    "lineage_check": LINEAGE_CHECK,
-    "orphan_objects": ORPHAN_OBJECTS,
-    "path_collisions": PATH_COLLISIONS,
-    "unparsable_dates_audit": UNPARSABLE_DATES_AUDIT,
-    "versions_per_identity_distribution": VERSIONS_PER_IDENTITY_DISTRIBUTION,
-    "change_rate_by_month": CHANGE_RATE_BY_MONTH,
-    "shared_content_identities": SHARED_CONTENT_IDENTITIES,
-    "transform_backlog": TRANSFORM_BACKLOG,
-    "ingest_event_log": INGEST_EVENT_LOG,
-    "log_quarantine": LOG_QUARANTINE,
-    "failures_by_reason": FAILURES_BY_REASON,
-    "event_counts_by_day": EVENT_COUNTS_BY_DAY,
-    "request_failures_by_status": REQUEST_FAILURES_BY_STATUS,
-    "run_durations": RUN_DURATIONS,
-    "stream_event_counts": STREAM_EVENT_COUNTS,
+    "land_fetches": landing_sql.LAND_FETCHES,
+    "landing_paths": landing_sql.LANDING_PATHS,
+    "new_landing_objects": landing_sql.NEW_LANDING_OBJECTS,
+    "landing_history_view": landing_sql.LANDING_HISTORY_VIEW,
+    "land_rerun": landing_sql.LAND_RERUN,
+    "fetch_repeat_rates": reports_sql.FETCH_REPEAT_RATES,
+    "stream_land_fetches": reports_sql.STREAM_LAND_FETCHES,
+    "stream_dedupe_fetches": reports_sql.STREAM_DEDUPE_FETCHES,
+    "validate_run_requests": runs_sql.VALIDATE_RUN_REQUESTS,
+    "generate_partitions": runs_sql.GENERATE_PARTITIONS,
+    "plan_searches": runs_sql.PLAN_SEARCHES,
+    "run_request_rejections": runs_sql.RUN_REQUEST_REJECTIONS,
+    "published_date_normalise": fetch_facts_sql.PUBLISHED_DATE_NORMALISE,
+    "source_identity_keys": fetch_facts_sql.SOURCE_IDENTITY_KEYS,
+    "title_normalise": fetch_facts_sql.TITLE_NORMALISE,
+    "detect_file_type": fetch_facts_sql.DETECT_FILE_TYPE,
+    "content_hashes": fetch_facts_sql.CONTENT_HASHES,
+    "record_context": fetch_facts_sql.RECORD_CONTEXT,
+    "identifier_anomalies": fetch_facts_sql.IDENTIFIER_ANOMALIES,
+    "content_type_mismatches": fetch_facts_sql.CONTENT_TYPE_MISMATCHES,
+    "fetch_volume_by_body_day": fetch_facts_sql.FETCH_VOLUME_BY_BODY_DAY,
+    "late_fetches": fetch_facts_sql.LATE_FETCHES,
+    "safe_filenames": audit_sql.SAFE_FILENAMES,
+    "processed_paths": transform_sql.PROCESSED_PATHS,
+    "latest_version_per_identity": landing_sql.LATEST_VERSION_PER_IDENTITY,
+    "first_occurrence_in_batch": landing_sql.FIRST_OCCURRENCE_IN_BATCH,
+    "version_numbers": landing_sql.VERSION_NUMBERS,
+    "unchanged_check": landing_sql.UNCHANGED_CHECK,
+    "landing_range": audit_sql.LANDING_RANGE,
+    "attach_landing_bytes": audit_sql.ATTACH_LANDING_BYTES,
+    "transform_copy_documents": transform_sql.TRANSFORM_COPY_DOCUMENTS,
+    "transformation_summary": transform_sql.TRANSFORMATION_SUMMARY,
+    "failure_gate": transform_sql.FAILURE_GATE,
+    "transform_idempotency_check": transform_sql.TRANSFORM_IDEMPOTENCY_CHECK,
+    "landing_vs_processed_counts": audit_sql.LANDING_VS_PROCESSED_COUNTS,
+    "object_counts_by_zone_month": audit_sql.OBJECT_COUNTS_BY_ZONE_MONTH,
+    "uniqueness_audit": audit_sql.UNIQUENESS_AUDIT,
+    "lineage_check": audit_sql.LINEAGE_CHECK,
+    "orphan_objects": audit_sql.ORPHAN_OBJECTS,
+    "path_collisions": audit_sql.PATH_COLLISIONS,
+    "unparsable_dates_audit": audit_sql.UNPARSABLE_DATES_AUDIT,
+    "versions_per_identity_distribution": audit_sql.VERSIONS_PER_IDENTITY_DISTRIBUTION,
+    "change_rate_by_month": audit_sql.CHANGE_RATE_BY_MONTH,
+    "shared_content_identities": audit_sql.SHARED_CONTENT_IDENTITIES,
+    "transform_backlog": audit_sql.TRANSFORM_BACKLOG,
+    "ingest_event_log": logs_sql.INGEST_EVENT_LOG,
+    "log_quarantine": logs_sql.LOG_QUARANTINE,
+    "failures_by_reason": logs_sql.FAILURES_BY_REASON,
+    "event_counts_by_day": logs_sql.EVENT_COUNTS_BY_DAY,
+    "request_failures_by_status": logs_sql.REQUEST_FAILURES_BY_STATUS,
+    "run_durations": logs_sql.RUN_DURATIONS,
+    "stream_event_counts": logs_sql.STREAM_EVENT_COUNTS,
 }
