@@ -100,3 +100,17 @@ def test_range_join_against_brute_force(spark):
         semi = range_join(rows, "published_date", ranges, how="left_semi", broadcast_rows=limit)
         assert sorted(r.id for r in semi.collect()) == sorted({i for i, _ in pairs})
         assert semi.columns == ["id", "published_date"]
+
+
+def test_keep_keys_same_rows_broadcast_or_shuffled(spark):
+    from docflow.operators.joins import keep_keys
+
+    # Made-up documents keyed by (bucket, path); the key list repeats a key and names a missing one.
+    big = spark.createDataFrame(
+        [("landing", f"p{i}", bytearray(b"x" * i)) for i in range(50)], "bucket string, path string, content binary"
+    )
+    keys = spark.createDataFrame([("landing", "p3"), ("landing", "p3"), ("landing", "p7"), ("processed", "p9"),
+                                  ("landing", "nope")], "bucket string, path string")
+    for limit in (10, 0):
+        got = sorted((r.path, len(r.content)) for r in keep_keys(big, keys, ["bucket", "path"], limit).collect())
+        assert got == [("p3", 3), ("p7", 7)]
