@@ -11,7 +11,8 @@ Modules:
 * ``docflow.functions``  Column expressions (dates, names, hashes, types, URLs).
 * ``docflow.sources``    typed readers for the tables and the append-only store.
 * ``docflow.operators``  reusable operators Spark lacks as one call: HTML fact
-  extraction over Arrow batches, a skew-salted join, blocked running scans.
+  extraction over Arrow batches, a skew-salted join, running scans and row
+  numbers over range partitions, a year-keyed date-range join.
 * ``docflow.plans``      the batch jobs, as functions of DataFrames.
 * ``docflow.streaming``  the same jobs as Structured Streaming queries.
 * ``docflow.jobs``       one runnable entry per job over a folder of tables.

@@ -1,10 +1,11 @@
 """Running (prefix) aggregates over a global order without one-task windows.
 
 A window with an ``orderBy`` and no ``partitionBy`` moves the whole table into
-one task. :func:`running_max_before` instead cuts the order into blocks of a
-fixed size: a partial aggregate gives one row per block, a prefix over those
-few block rows gives each block its carry-in, and a window partitioned by
-block finishes the scan. Each task holds at most one block.
+one task. Both operators here range-partition the rows on the order instead
+(bounds from a sample, so partitions stay balanced however the key values are
+spread), reduce each partition to one row, carry those few rows forward in
+partition order, and finish with a window partitioned by range partition.
+Each task holds one range partition.
 """
 
 from __future__ import annotations
@@ -12,31 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of the ordering key per block (a block is one window partition).
-DEFAULT_BLOCK = 1 << 20
+
+def _ranged(df: DataFrame, order_cols: list, partitions: int | None, name: str) -> DataFrame:
+    """``df`` range-partitioned on ``order_cols`` with its partition id in ``__pid``, staged.
+
+    Staging fixes each row's partition once, so the per-partition summary and
+    the per-partition scan see the same assignment.
+    """
+    from docflow.session import stage
+
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return stage(df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id()), name)
 
 
 def running_max_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, block: int = DEFAULT_BLOCK
+    df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with smaller ``order_col``.
 
-    ``order_col`` must be an integral, unique key (an arrival sequence). The
-    first row gets null.
+    ``order_col`` must be a unique key (an arrival sequence). The first row
+    gets null.
     """
-    blk = F.floor(F.col(order_col) / F.lit(block)).cast("long")
-    with_blk = df.withColumn("__blk", blk)
-    per_block = with_blk.groupBy("__blk").agg(F.max(value_col).alias("__bmax"))
-    carry = per_block.withColumn(
+    ranged = _ranged(df, [order_col], partitions, "running_max")
+    per_part = ranged.groupBy("__pid").agg(F.max(value_col).alias("__pmax"))
+    carry = per_part.withColumn(
         "__carry",
-        F.max("__bmax").over(Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__blk", "__carry")
-    inner = Window.partitionBy("__blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = with_blk.withColumn("__in", F.max(value_col).over(inner))
+        F.max("__pmax").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("__pid", "__carry")
+    inner = Window.partitionBy("__pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("__in", F.max(value_col).over(inner))
     return (
-        scanned.join(carry, "__blk", "left")
+        scanned.join(F.broadcast(carry), "__pid", "left")
         .withColumn(out_col, F.greatest(F.col("__in"), F.col("__carry")))
-        .drop("__blk", "__in", "__carry")
+        .drop("__pid", "__in", "__carry")
     )
 
 
@@ -48,12 +57,7 @@ def global_row_number(df: DataFrame, order_cols: list, out_col: str, partitions:
     count of all earlier partitions. Only the per-partition counts (one row per
     partition) meet in a single task; the rows themselves never do.
     """
-    from docflow.session import stage
-
-    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Range bounds come from a sample; staging fixes each row's partition once so
-    # the partition sizes and the numbering below see the same assignment.
-    ranged = stage(df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id()), "ranked")
+    ranged = _ranged(df, order_cols, partitions, "ranked")
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__off",

@@ -56,13 +56,15 @@ def test_ascii_json(spark):
 
 def test_running_max_matches_loop(spark):
     rnd = random.Random(5)
-    rows = [(i, rnd.randint(0, 1000)) for i in range(1, 400) if rnd.random() < 0.8]
-    df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r.seq: r.m for r in running_max_before(df, "seq", "v", "m", block=17).collect()}
-    best = None
-    for seq, v in rows:
-        assert got[seq] == best
-        best = v if best is None else max(best, v)
+    dense = [(i, rnd.randint(0, 1000)) for i in range(1, 400) if rnd.random() < 0.8]
+    sparse = [(i * 10**9 + rnd.randint(0, 10**6), rnd.randint(0, 1000)) for i in range(300)]
+    for rows in (dense, sparse):
+        df = spark.createDataFrame(rows, "seq long, v long")
+        got = {r.seq: r.m for r in running_max_before(df, "seq", "v", "m", partitions=7).collect()}
+        best = None
+        for seq, v in rows:
+            assert got[seq] == best
+            best = v if best is None else max(best, v)
 
 
 def test_global_row_number(spark):
