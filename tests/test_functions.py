@@ -146,3 +146,15 @@ def test_html_sniff_reads_a_head_but_answers_for_the_whole_document(spark):
         latin = re.match(r"[ \t\n\r\x0b\f]*<(!doctype html|html)", b.decode("latin-1"), re.I) is not None
         utf = re.match(r"\s*<(!doctype html|html)", b.decode("utf-8", "replace"), re.I) is not None
         assert got[i] == (latin, utf), (i, b[:40])
+
+
+def test_reading_tables_pins_the_session_to_utc(spark, data_root):
+    import os
+
+    from docflow.sources.tables import read_table
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    read_table(spark, os.path.join(data_root, "sf0.001"), "fetches")
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "256"
