@@ -149,3 +149,30 @@ def test_equal_bytes_under_padded_identifiers_write_one_object(spark, work_dir):
     written = batch_objects(store, 0).collect()
     assert sorted(r.fetch_seq for r in written) == [1, 2]
     assert store.batch("landing", 0).count() == 3
+
+
+def test_shared_content_and_backlog_against_brute_force(spark):
+    from builders import landing_row
+    from docflow.plans import audit as A
+    from docflow.schemas import LANDING, PROCESSED
+
+    # Made-up stored versions: one hash under a padded and a plain identifier, an exact copy of a row,
+    # a hash under two bodies, and a version already processed.
+    rows = [
+        landing_row(sid("ADJ-1"), "a" * 64, "landing/x/ADJ-1.html", "ADJ-1"),
+        landing_row(sid(" ADJ-1"), "a" * 64, "landing/x/ADJ-1--aaaa.html", " ADJ-1"),
+        landing_row(sid(" ADJ-1"), "a" * 64, "landing/x/ADJ-1--aaaa.html", " ADJ-1"),
+        landing_row(sid("ADJ-2"), "b" * 64, "landing/x/ADJ-2.html", "ADJ-2"),
+        landing_row(sid("ADJ-2", "Other"), "b" * 64, "landing/y/ADJ-2.html", "ADJ-2", body="Other"),
+        landing_row(sid("ADJ-3"), "c" * 64, "landing/x/ADJ-3.html", "ADJ-3", published=None),
+    ]
+    landing = spark.createDataFrame(rows, LANDING)
+    processed = spark.createDataFrame(
+        [(f"{sid('ADJ-3')}:{'c' * 64}", sid("ADJ-3"), "ADJ-3", None, None, None, BODY, None, None, "2024-01",
+          "html", "landing", "landing/x/ADJ-3.html", "c" * 64, "processed", "processed/x.html", "f" * 64,
+          None)], PROCESSED)
+    shared = {r.file_hash: (r.identities, r.bodies, r.identifiers, r.first_identifier)
+              for r in A.shared_content(landing).collect()}
+    assert shared == {"a" * 64: (2, 1, 1, "ADJ-1"), "b" * 64: (2, 2, 1, "ADJ-2")}
+    backlog = sorted((r.source_identity, r.file_hash) for r in A.transform_backlog(landing, processed).collect())
+    assert backlog == sorted({(r[0], r[1]) for r in rows if r[0] != sid("ADJ-3")})
