@@ -226,9 +226,11 @@ def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     hash stays. The columns of ``docs`` are kept as they are.
     """
     groups = near_duplicates(docs, shingle, distance)
-    kept = stage(groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("__kept")).count(), "kept_documents")
-    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept"]), "left_semi")
-    if kept.where("count > 1").isEmpty():
+    kept = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept")
+    ids = groups.groupBy(F.col("doc_id").alias("__id")).agg(kept).where("kept <> 1")
+    ids = stage(ids, "dropped_documents")  # few, as a rule, so the texts need not be shuffled to leave them out
+    chosen = docs.join(ids.where("kept = 0"), docs["doc_id"].eqNullSafe(ids["__id"]), "left_anti")
+    if ids.where("kept > 1").isEmpty():
         return chosen
     first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     return chosen.withColumn("__place", F.row_number().over(first)).where("__place = 1").drop("__place")
