@@ -53,10 +53,14 @@ def month_label(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")
 
 
+def month_span(start: Column, end: Column) -> Column:
+    """Months from the month of ``start`` to the month of ``end``."""
+    return (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
+
+
 def chunk_count(start: Column, end: Column, months: Column) -> Column:
     """Number of ``months``-month chunks from the month of ``start`` to ``end``."""
-    span = (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
-    return F.floor(span / months).cast("int") + 1
+    return F.floor(month_span(start, end) / months).cast("int") + 1
 
 
 def chunk_bounds(start: Column, end: Column, months: Column, k: Column) -> tuple[Column, Column]:
@@ -65,8 +69,10 @@ def chunk_bounds(start: Column, end: Column, months: Column, k: Column) -> tuple
     Chunk ``k`` starts on the first day of the start month plus ``k * months``
     months, raised to ``start``; it ends the day before the next chunk start,
     lowered to ``end``. Chunks are counted from the start month, not aligned to
-    calendar quarters or years.
+    calendar quarters or years. Steps longer than the range count as the range,
+    which gives the same chunk and can't overflow a date.
     """
+    months = F.least(months, month_span(start, end) + 1)
     first = F.trunc(start, "MM")
     lo = F.greatest(F.add_months(first, k * months), start)
     hi = F.least(F.date_sub(F.add_months(first, (k + 1) * months), 1), end)

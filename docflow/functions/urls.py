@@ -47,7 +47,7 @@ def url_path(url: Column) -> Column:
 
 def query_param(url: Column, name: str) -> Column:
     """First raw value of query parameter ``name``, or null when absent."""
-    pat = rf"^[^?#]*\?(?:[^#]*&)?{name}=([^&#]*)"
+    pat = rf"^[^?#]*\?(?:[^#]*?&)??{name}=([^&#]*)"
     return F.when(url.rlike(pat), F.regexp_extract(url, pat, 1))
 
 

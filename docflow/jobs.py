@@ -332,10 +332,11 @@ def failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored version in the standing window transformed (html cleaned, others copied)."""
-    t = Tables(spark, data_dir)
-    plan = X.plan_transform(t.landing_records, t.objects, t.processed_records, TRANSFORM_START, TRANSFORM_END)
-    return plan.outcomes
+    """Transform every stored version in the standing window: html cleaned, others copied.
+
+    New renditions are stored as bytes and rows; returns one outcome per version.
+    """
+    return transform_batch(_base_store(spark, data_dir, "transform_documents"), TRANSFORM_START, TRANSFORM_END, 0)
 
 
 def transform_idempotency_check(spark: SparkSession, data_dir: str) -> DataFrame:

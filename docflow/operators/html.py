@@ -68,11 +68,22 @@ class _TreeBuilder(HTMLParser):
         a: dict = {}
         for k, v in attrs:
             a.setdefault(k, v)
+        if tag == "li":
+            self._close_item()
         node = Element(tag, a, self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.open.append(node)
 
+    def _close_item(self):
+        """A new list item ends the one before it, also where its end tag is missing."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in ("ul", "ol"):
+                return
+            if self.open[i].tag == "li":
+                del self.open[i:]
+                return
+
     def handle_startendtag(self, tag, attrs):
         a: dict = {}
         for k, v in attrs:
@@ -104,14 +115,13 @@ def parse(markup: str) -> Element:
     return b.root
 
 
-def iter_elements(scope: Element) -> Iterator[tuple[Element, list[Element]]]:
-    """Descendant elements of ``scope`` in document order, with their ancestor chains."""
-    stack = [(c, [scope]) for c in reversed(scope.children) if isinstance(c, Element)]
+def iter_elements(scope: Element) -> Iterator[Element]:
+    """Descendant elements of ``scope`` in document order."""
+    stack = [c for c in reversed(scope.children) if isinstance(c, Element)]
     while stack:
-        node, chain = stack.pop()
-        yield node, chain
-        inner = chain + [node]
-        stack.extend((c, inner) for c in reversed(node.children) if isinstance(c, Element))
+        node = stack.pop()
+        yield node
+        stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
 
 
 def _step_matches(el: Element, step: tuple[str | None, str | None]) -> bool:
@@ -131,13 +141,13 @@ def select(scope: Element, selector: str) -> list[Element]:
     """Elements below ``scope`` matching a descendant selector like ``ul.pager a``."""
     steps = _compile(selector)
     out = []
-    for el, chain in iter_elements(scope):
+    for el in iter_elements(scope):
         if not _step_matches(el, steps[-1]):
             continue
         i = len(steps) - 2
-        for anc in reversed(chain):
-            if i < 0:
-                break
+        anc = el
+        while i >= 0 and anc is not scope:
+            anc = anc.parent
             if anc.tag is not None and _step_matches(anc, steps[i]):
                 i -= 1
         if i < 0:
@@ -177,17 +187,30 @@ def is_chrome(el: Element) -> bool:
     return el.tag in CHROME_TAGS or any(el.has_class(c) for c in CHROME_CLASSES)
 
 
+class _EndTag(str):
+    """An end tag waiting for the content before it."""
+
+
 def serialize(node) -> str:
-    """Markup of a node and its subtree."""
-    if isinstance(node, Comment):
-        return f"<!--{node}-->"
-    if isinstance(node, str):
-        return escape(node, quote=False)
-    attrs = "".join(f" {k}" if v is None else f' {k}="{escape(v)}"' for k, v in node.attrs.items())
-    if node.tag in VOID_ELEMENTS:
-        return f"<{node.tag}{attrs}/>"
-    inner = "".join(serialize(c) for c in node.children)
-    return f"<{node.tag}{attrs}>{inner}</{node.tag}>"
+    """Markup of a node and its subtree, however deeply nested."""
+    out, stack = [], [node]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, Comment):
+            out.append(f"<!--{node}-->")
+        elif isinstance(node, _EndTag):
+            out.append(node)
+        elif isinstance(node, str):
+            out.append(escape(node, quote=False))
+        else:
+            attrs = "".join(f" {k}" if v is None else f' {k}="{escape(v)}"' for k, v in node.attrs.items())
+            if node.tag in VOID_ELEMENTS:
+                out.append(f"<{node.tag}{attrs}/>")
+            else:
+                out.append(f"<{node.tag}{attrs}>")
+                stack.append(_EndTag(f"</{node.tag}>"))
+                stack.extend(reversed(node.children))
+    return "".join(out)
 
 
 # --- result pages ---------------------------------------------------------------------
@@ -222,8 +245,8 @@ def result_page_facts(html: str, page_url: str | None) -> dict:
         date_texts = own_texts(date_el) if date_el is not None else []
         absolute = host = None
         if href is not None and page_url is not None:
-            absolute = urljoin(page_url, href)
-            try:
+            try:  # a malformed link has no address, but the result stays
+                absolute = urljoin(page_url, href)
                 host = urlsplit(absolute).hostname
             except ValueError:
                 host = None

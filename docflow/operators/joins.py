@@ -2,8 +2,8 @@
 
 A fetch stream is dominated by a few identities fetched over and over; one
 may hold a third of all rows. A plain shuffle join sends all rows of such a
-key to one task. :func:`salted_join` finds the heaviest keys with a bounded
-top-K (so the list it broadcasts has a proven size), spreads their rows over
+key to one task. :func:`salted_join` finds the heaviest keys with their
+share of the rows (so the list it broadcasts has a proven size), spreads their rows over
 ``salts`` sub-keys on the large side, and copies only those keys' rows on the
 small side once per sub-key. All other keys join as usual.
 """
@@ -17,14 +17,15 @@ _SALT = "__salt"
 _HOT = "__hot"
 
 
-def heavy_keys(counts: DataFrame, keys: list[str], count_col: str, top: int = 32) -> DataFrame:
-    """The ``top`` keys with the largest ``count_col``; at most ``top`` rows.
+def heavy_keys(counts: DataFrame, keys: list[str], count_col: str, share: float = 1 / 512) -> DataFrame:
+    """The keys that hold at least ``share`` of all rows, so at most ``1 / share`` keys.
 
     ``counts`` is a per-key count that already exists (for example from a
     partial aggregation), so finding the hot keys needs no extra pass over the
     large side. The result is small by construction and safe to broadcast.
     """
-    return counts.orderBy(F.col(count_col).desc()).limit(top).select(*keys)
+    total = counts.agg(F.sum(count_col).alias("__total"))  # one row
+    return counts.crossJoin(F.broadcast(total)).where(F.col(count_col) >= F.col("__total") * F.lit(share)).select(*keys)
 
 
 def default_salts(big: DataFrame) -> int:

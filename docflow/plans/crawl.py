@@ -44,7 +44,8 @@ def parsed(pages: DataFrame) -> DataFrame:
 
 def records(parsed_pages: DataFrame) -> DataFrame:
     """One row per listed result; results without identifier or link fail."""
-    items = parsed_pages.select("page_id", "body", F.explode("f.items").alias("it"))
+    # The outer form adds no filter on the parsed items, so each page is parsed once.
+    items = parsed_pages.select("page_id", "body", F.explode_outer("f.items").alias("it")).where("it is not null")
     ok = F.col("it.raw_identifier").isNotNull() & F.col("it.href").isNotNull()
     return items.select(
         "page_id",

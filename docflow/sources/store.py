@@ -1,8 +1,9 @@
 """An append-only store of landing rows, processed rows and objects.
 
 The store is a folder with one Parquet table per kind (``landing``,
-``processed``, ``objects``, plus run outputs such as ``outcomes``), each
-partitioned by ``batch_id``. It may sit on top of base tables written
+``processed``, an object table for each of the two zones, plus run outputs
+such as ``outcomes``), each partitioned by ``batch_id``. Landing and transform
+number their batches apart. It may sit on top of base tables written
 earlier (read-only). A batch is written into its own ``batch_id=N``
 directory with overwrite, so running batch ``N`` again replaces exactly what
 it wrote before: nothing is stored twice and nothing earlier is touched.
@@ -29,7 +30,7 @@ BASE_BATCH = -1
 class Store:
     """Append-only zone tables under ``root`` over optional base DataFrames."""
 
-    schemas = {"landing": LANDING, "processed": PROCESSED, "objects": OBJECTS}
+    schemas = {"landing": LANDING, "processed": PROCESSED, "landing_objects": OBJECTS, "processed_objects": OBJECTS}
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -41,11 +42,15 @@ class Store:
 
     def read(self, table: str, schema: StructType | None = None, before: int | None = None) -> DataFrame:
         """Rows of ``table`` from the base and from batches below ``before``."""
+        if table == "objects":
+            return self.objects(before, before)
         schema = schema or self.schemas[table]
         full = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
         try:
             written = self.spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             written = self.spark.createDataFrame([], full)
         if before is not None:
             written = written.filter(F.col("batch_id") < before)
@@ -55,6 +60,14 @@ class Store:
             return written
         return base.select(*[f.name for f in schema.fields]).unionByName(written)
 
+    def objects(self, landed_before: int | None = None, processed_before: int | None = None) -> DataFrame:
+        """Objects of both zones, each from the batches below its bound, and of the base."""
+        written = self.read("landing_objects", before=landed_before).unionByName(
+            self.read("processed_objects", before=processed_before)
+        )
+        base = self.base.get("objects")
+        return written if base is None else base.select(*written.columns).unionByName(written)
+
     def write(self, table: str, df: DataFrame, batch_id: int, partition_by: str | None = None,
               sort_by: list[str] | None = None) -> None:
         """Write ``df`` as batch ``batch_id`` of ``table`` (replacing an earlier attempt).

@@ -158,3 +158,19 @@ def test_reading_tables_pins_the_session_to_utc(spark, data_root):
     read_table(spark, os.path.join(data_root, "sf0.001"), "fetches")
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "256"
+
+
+def test_first_of_repeated_query_parameters(spark):
+    from docflow.functions.urls import query_param
+
+    df = spark.createDataFrame([("?pageNumber=2&pageNumber=9",), ("?a=1&pageNumber=3&b=&pageNumber=4",), ("?xpageNumber=5",)], "u string")
+    assert [r[0] for r in df.select(query_param(F.col("u"), "pageNumber")).collect()] == ["2", "3", None]
+
+
+def test_a_huge_step_gives_one_chunk(spark):
+    from docflow.functions.dates import chunk_bounds, chunk_count
+
+    df = spark.sql("select date'2020-01-15' a, date'2021-03-10' b, 999999999 m, 0 k")
+    count = chunk_count(F.col("a"), F.col("b"), F.col("m"))
+    row = df.select(count, *chunk_bounds(F.col("a"), F.col("b"), F.col("m"), F.col("k"))).first()
+    assert [str(x) for x in row] == ["1", "2020-01-15", "2021-03-10"]

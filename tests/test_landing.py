@@ -176,3 +176,21 @@ def test_shared_content_and_backlog_against_brute_force(spark):
     assert shared == {"a" * 64: (2, 1, 1, "ADJ-1"), "b" * 64: (2, 2, 1, "ADJ-2")}
     backlog = sorted((r.source_identity, r.file_hash) for r in A.transform_backlog(landing, processed).collect())
     assert backlog == sorted({(r[0], r[1]) for r in rows if r[0] != sid("ADJ-3")})
+
+
+def test_landing_and_transform_number_their_batches_apart(spark, work_dir):
+    from docflow.plans.commit import transform_batch
+
+    landing, objects, processed = empty_state(spark)
+    store = Store(spark, os.path.join(work_dir, "both"), {"landing": landing, "objects": objects, "processed": processed})
+    rows = _random_batch(seed=5)
+    land_batch(store, fetches_df(spark, rows[:20]), 0)
+    landed = {r.path for r in store.read("objects").collect()}
+    first = transform_batch(store, None, None, 0).groupBy("status").count().collect()
+    land_batch(store, fetches_df(spark, rows[20:]), 1)
+    transform_batch(store, None, None, 1)
+    paths = [r.path for r in store.read("objects").collect()]
+    assert landed <= set(paths) and len(paths) == len(set(paths))
+    assert any(p.startswith("processed/") for p in paths) and {r.status for r in first} >= {"new"}
+    again = {r.status for r in transform_batch(store, None, None, 2).collect()}
+    assert "new" not in again

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from docflow.plans.logs import parse_lines
 from docflow.operators.joins import heavy_keys, salted_join
 from docflow.operators.jsonlines import ascii_json
 from docflow.operators.scans import global_row_number, running_max_before
@@ -81,11 +82,23 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, rnd.choice(["hot"] * 8 + ["a", "b", "c", "z"])) for i in range(500)], "seq long, k string")
     small = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3), ("c", 4)], "k string, v long")
     counts = big.groupBy("k").count()
-    salted = salted_join(big, small, ["k"], heavy_keys(counts, ["k"], "count", top=2), F.col("seq"), "left", salts=7)
+    salted = salted_join(big, small, ["k"], heavy_keys(counts, ["k"], "count", share=0.1), F.col("seq"), "left", salts=7)
     plain = big.join(small, "k", "left")
     assert sorted(map(tuple, salted.select("seq", "k", "v").collect())) == sorted(map(tuple, plain.select("seq", "k", "v").collect()))
 
 
+def test_every_key_with_a_large_share_is_heavy(spark):
+    rows = spark.range(4000).selectExpr("id % 40 as k").union(spark.range(10_000, 10_100).toDF("k"))
+    assert {r.k for r in heavy_keys(rows.groupBy("k").count(), ["k"], "count").collect()} == set(range(40))
+
+
+def test_only_iso_times_are_good(spark):
+    times = ["2025-01-02T03:04:05Z", "2025-01-02 03:04:05.678+01:00", "2025", "12:30", "2025-01-02", "2025-13-02T03:04:05Z"]
+    rows = [("f", i, '{"timestamp": "%s", "event": "made_up"}' % t) for i, t in enumerate(times)]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert sorted(r.line_no for r in parsed.where("good").collect()) == [0, 1]
+
+
 def test_range_join_against_brute_force(spark):
     from docflow.operators.ranges import range_join
 
