@@ -321,6 +321,15 @@ def transform_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("transformation_identity", "status", "transformed_file_path", "transformed_file_hash")
 
 
+def transform_html_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned page of every landed html version to the processed zone; one outcome per version."""
+    outcomes = transform_batch(_base_store(spark, data_dir, "transform_html_documents"), None, None, 0, (X.HTML,))
+    return outcomes.select(
+        "transformation_identity", "status", F.when(F.col("status") == "failed", F.col("reason")).alias("reason"),
+        "transformed_file_path", "transformed_file_hash",
+    )
+
+
 def transformation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """found, succeeded, skipped and failed of the copy step."""
     return X.summary(_copy_plan(spark, data_dir).outcomes)

@@ -59,8 +59,9 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, end_items: bool = False):
         super().__init__(convert_charrefs=True)
+        self.end_items = end_items
         self.root = Element(None, {}, None)
         self.open = [self.root]
 
@@ -68,7 +69,7 @@ class _TreeBuilder(HTMLParser):
         a: dict = {}
         for k, v in attrs:
             a.setdefault(k, v)
-        if tag == "li":
+        if self.end_items and tag == "li":
             self._close_item()
         node = Element(tag, a, self.open[-1])
         self.open[-1].children.append(node)
@@ -107,9 +108,12 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(Comment(data))
 
 
-def parse(markup: str) -> Element:
-    """Parse ``markup`` into a tree; the returned root has no tag."""
-    b = _TreeBuilder()
+def parse(markup: str, end_items: bool = False) -> Element:
+    """Parse ``markup`` into a tree; the returned root has no tag.
+
+    With ``end_items`` a new list item ends the one before it.
+    """
+    b = _TreeBuilder(end_items)
     b.feed(markup)
     b.close()
     return b.root
@@ -187,6 +191,14 @@ def is_chrome(el: Element) -> bool:
     return el.tag in CHROME_TAGS or any(el.has_class(c) for c in CHROME_CLASSES)
 
 
+def _attribute(name: str, value: str | None) -> str:
+    """An attribute in double quotes, or in single ones if its value holds double quotes."""
+    value = escape(value or "", quote=False)
+    if '"' not in value:
+        return f' {name}="{value}"'
+    return f" {name}='{value}'" if "'" not in value else f' {name}="{value.replace(chr(34), "&quot;")}"'
+
+
 class _EndTag(str):
     """An end tag waiting for the content before it."""
 
@@ -203,7 +215,7 @@ def serialize(node) -> str:
         elif isinstance(node, str):
             out.append(escape(node, quote=False))
         else:
-            attrs = "".join(f" {k}" if v is None else f' {k}="{escape(v)}"' for k, v in node.attrs.items())
+            attrs = "".join(_attribute(k, v) for k, v in node.attrs.items())
             if node.tag in VOID_ELEMENTS:
                 out.append(f"<{node.tag}{attrs}/>")
             else:
@@ -218,7 +230,7 @@ def serialize(node) -> str:
 
 def result_page_facts(html: str, page_url: str | None) -> dict:
     """Facts of one search result page: header text, pager links and listed results."""
-    root = parse(html or "")
+    root = parse(html or "", end_items=True)
     head = " ".join(t for el in select(root, "div.searchhead") for t in own_texts(el))
     pager = [a.attrs["href"] for a in select(root, "ul.pager a") if a.attrs.get("href") is not None]
     items = []
