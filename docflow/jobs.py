@@ -21,7 +21,11 @@ from docflow.plans import reports as R
 from docflow.plans import runs as U
 from docflow.plans import transform as X
 from docflow.plans.commit import batch_objects, batch_outcome_counts, land_batch, transform_batch
-from docflow.plans.event_lines import landing_event_lines
+from docflow.plans.editions import current_editions
+from docflow.plans.editions import version_text_changes as text_changes
+from docflow.plans.event_lines import landing_event_lines, run_events, write_events
+from docflow.plans.frontier import crawl_frontier as open_urls
+from docflow.plans.repair import restore_missing
 from docflow.schemas import LANDING_COLUMNS
 from docflow.session import new_work_dir
 from docflow.sources.store import Store
@@ -125,9 +129,10 @@ def fetch_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ASCII-only JSON event line of every landing outcome, nulls left out."""
+    """Write an ASCII-only JSON event line per landing outcome, nulls left out."""
     t, plan = _land(spark, data_dir)
-    return landing_event_lines(t.fetches, plan.outcomes)
+    store = Store(spark, new_work_dir(spark, "write_event_lines"))
+    return write_events(store, landing_event_lines(t.fetches, plan.outcomes), 0)
 
 
 # --- runs and search plan -------------------------------------------------------------
@@ -300,6 +305,25 @@ def transform_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.transform_backlog(t.landing_records, t.processed_records)
 
 
+def restore_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore lost landing objects from any fetched or stored bytes with the recorded hash."""
+    t = Tables(spark, data_dir)
+    store = Store(spark, new_work_dir(spark, "restore_missing_objects"))
+    return restore_missing(store, t.landing_records, t.objects, t.fetches, 0)
+
+
+def export_current_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and cleaned document of the newest transformed version of every decision."""
+    t = Tables(spark, data_dir)
+    return current_editions(t.landing_records, t.processed_records, t.objects)
+
+
+def version_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words added and removed between the texts of successive versions of a decision."""
+    t = Tables(spark, data_dir)
+    return text_changes(t.landing_records, t.objects)
+
+
 # --- transform ------------------------------------------------------------------------
 
 
@@ -404,6 +428,12 @@ def skip_known_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.skip_known(t.result_pages, t.landing_records, refresh=False)
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs a resumed crawl must fetch next, with the search that named them."""
+    t = Tables(spark, data_dir)
+    return open_urls(t.result_pages, t.fetches, t.landing_records)
+
+
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated, listed and fetched results and missing pages per search."""
     t = Tables(spark, data_dir)
@@ -418,7 +448,7 @@ def detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """expected, found, succeeded, landed, unchanged, failed and skipped of a landing run."""
     t, plan = _land(spark, data_dir)
-    return R.ingest_summary(t.result_pages, t.landing_records, plan)
+    return R.ingest_summary(t.result_pages, t.landing_records, plan.outcomes)
 
 
 # --- event logs -----------------------------------------------------------------------
@@ -436,6 +466,12 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def retry_failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches to repeat for logged failures that no later run made good."""
+    t = Tables(spark, data_dir)
+    return G.retry_searches(G.events(t.run_log), t.bodies)
+
+
 def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged failures per event, reason, body and partition."""
     return G.failures_by_reason(G.events(read_table(spark, data_dir, "run_log")))
@@ -490,6 +526,14 @@ def ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_report(store, runs, landed)
 
 
+def run_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all fetches, transform all landed versions and write the event log of both steps."""
+    t, store, landed = _committed(spark, data_dir, "run_event_log")
+    transformed = transform_batch(store, None, None, 0)
+    counts = R.ingest_summary(t.result_pages, t.landing_records, landed)
+    return write_events(store, run_events(t.fetches, landed, transformed, counts), 0)
+
+
 def stream_land_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing as a stream over the fetch table; the versions it landed."""
     store = _base_store(spark, data_dir, "stream_land_fetches")
@@ -506,6 +550,14 @@ def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.transform_outcomes(store)
 
 
+def stream_transform_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform as a stream over the landing table; the final outcome of every version, once."""
+    store = _base_store(spark, data_dir, "stream_transform_outcomes")
+    q = SL.transform_stream(spark, f"{data_dir}/landing_records.parquet", store, store.path("_checkpoint"))
+    q.awaitTermination()
+    return SL.first_outcomes(store)
+
+
 def stream_dedupe_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of each (identity, content) version, from a stream of fetches."""
     store = Store(spark, new_work_dir(spark, "stream_dedupe_fetches"))

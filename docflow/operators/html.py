@@ -228,6 +228,18 @@ def serialize(node) -> str:
 # --- result pages ---------------------------------------------------------------------
 
 
+def resolve_link(page_url: str | None, href: str | None) -> tuple[str | None, str | None]:
+    """Absolute form of a link found on a page, and its host; a malformed link has no host."""
+    absolute = None
+    if href is not None and page_url is not None:
+        try:
+            absolute = urljoin(page_url, href)
+            return absolute, urlsplit(absolute).hostname
+        except ValueError:
+            pass
+    return absolute, None
+
+
 def result_page_facts(html: str, page_url: str | None) -> dict:
     """Facts of one search result page: header text, pager links and listed results."""
     root = parse(html or "", end_items=True)
@@ -255,13 +267,7 @@ def result_page_facts(html: str, page_url: str | None) -> dict:
             description = " ".join(p.strip() for p in descendant_texts(desc_el) if p.strip()) or None
         date_el = select_one(li, "span.date")
         date_texts = own_texts(date_el) if date_el is not None else []
-        absolute = host = None
-        if href is not None and page_url is not None:
-            try:  # a malformed link has no address, but the result stays
-                absolute = urljoin(page_url, href)
-                host = urlsplit(absolute).hostname
-            except ValueError:
-                host = None
+        absolute, host = resolve_link(page_url, href)
         items.append(
             {
                 "position": pos,
@@ -308,6 +314,15 @@ def result_page_facts_udf(url: pd.Series, html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["parse_error", "searchhead", "listed", "pager_hrefs", "items"])
 
 
+LINK = _struct(("absolute", _S), ("host", _S))
+
+
+@pandas_udf(LINK)
+def resolve_link_udf(page_url: pd.Series, href: pd.Series) -> pd.DataFrame:
+    """Arrow-batched :func:`resolve_link` over (page url, link) columns."""
+    return pd.DataFrame([resolve_link(u, h) for u, h in zip(page_url, href)], columns=["absolute", "host"])
+
+
 # --- decision pages -------------------------------------------------------------------
 
 

@@ -74,7 +74,8 @@ def _expected(facts_col: str = "f") -> F.Column:
     return F.when(txt.rlike(pat), F.regexp_extract(txt, pat, 1).try_cast("bigint"))
 
 
-def _next_href(page_col: str = "page_number", facts_col: str = "f") -> F.Column:
+def next_href(page_col: str = "page_number", facts_col: str = "f") -> F.Column:
+    """First pager link of a parsed page that names the page after it."""
     def names_next(h):
         v = query_param(h, "pageNumber")
         num = F.when(v.rlike(r"^[0-9]+$"), v.try_cast("long"))
@@ -90,7 +91,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         "page_id",
         _expected().alias("expected_results"),
         F.col("f.listed").alias("listed"),
-        _next_href().alias("next_href"),
+        next_href().alias("next_href"),
     )
 
 
@@ -140,7 +141,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
     every page before it was fetched, so the chain is a grouped minimum.
     """
     p = parsed(first_copies(ok_pages(pages))).select(
-        *SEARCH, "page_number", _next_href().isNotNull().alias("has_next")
+        *SEARCH, "page_number", next_href().isNotNull().alias("has_next")
     )
     succ = p.select(*SEARCH, (F.col("page_number") - 1).alias("page_number"), F.lit(True).alias("succ"))
     linked = p.join(succ, [*SEARCH, "page_number"], "left").withColumn(

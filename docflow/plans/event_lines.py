@@ -1,9 +1,10 @@
-"""Landing outcomes as JSON event lines (one line per fetch outcome).
+"""What a run did, as JSON event lines for the log shippers.
 
-A line holds the UTC ``timestamp``, the ``event`` name and the fetch's
-context (partition, body, identifier, fetched URL) plus what the outcome
-adds (reason, file hash, object path); fields that are null are left out,
-and non-ASCII text is escaped so the lines are plain ASCII.
+A line holds the UTC ``timestamp``, the ``event`` name and the context of the
+record (partition, body, identifier, URL) plus what the outcome adds; fields
+that are null are left out, and non-ASCII text is escaped so the lines are
+plain ASCII. Lines are written per batch: a batch that runs again replaces
+its own lines and adds none twice.
 """
 
 from __future__ import annotations
@@ -13,25 +14,70 @@ from pyspark.sql import functions as F
 
 from docflow.operators.jsonlines import ascii_json
 from docflow.plans.fetch_facts import record_context
+from docflow.plans.transform import CONFLICT, summary
+from docflow.sources.store import Store
 
-EVENT_NAMES = {"landed": "record_landed", "unchanged": "record_unchanged", "failed": "record_failed"}
+LANDING_EVENTS = {"landed": "record_landed", "unchanged": "record_unchanged", "failed": "record_failed"}
+TRANSFORM_EVENTS = {
+    "new": "record_transformed", "unchanged": "transformation_unchanged",
+    "failed": "transformation_failed", CONFLICT: "transformation_failed",
+}
+TEXTS = ["partition_date", "body", "identifier", "url", "reason", "file_hash", "transformed_file_hash"]
+COUNTS = ["expected", "found", "succeeded", "skipped", "failed"]
+
+
+def _event(names: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("status")].alias("event")
+
+
+def _timestamp(at: Column) -> Column:
+    return F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp")
 
 
 def landing_event_lines(fetches: DataFrame, outcomes: DataFrame, at: Column | None = None) -> DataFrame:
     """One ASCII JSON line per landing outcome, keyed by fetch."""
     at = at if at is not None else F.current_timestamp()
-    ctx = record_context(fetches)
-    names = F.create_map(*[F.lit(x) for kv in EVENT_NAMES.items() for x in kv])
-    j = outcomes.join(ctx, "fetch_seq")
     payload = F.struct(
-        F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
-        names[F.col("status")].alias("event"),
-        "partition_date", "body", "identifier", "url", "reason", "file_hash",
+        _timestamp(at), _event(LANDING_EVENTS), "partition_date", "body", "identifier", "url", "reason", "file_hash",
         F.when(F.col("status") == "landed", F.col("file_path")).alias("object_path"),
     )
-    return j.select("fetch_seq", ascii_json(F.to_json(payload)).alias("line"))
+    return outcomes.join(record_context(fetches), "fetch_seq").select(
+        "fetch_seq", ascii_json(F.to_json(payload)).alias("line")
+    )
+
+
+def run_events(fetches: DataFrame, landed: DataFrame, transformed: DataFrame, ingest_summary: DataFrame) -> DataFrame:
+    """Every event of a landing run and the transform after it, with its JSON ``line``.
+
+    ``landed`` and ``transformed`` are the outcomes of the two steps. ``ref``
+    names the fetch or the transformation; the two summaries have none.
+    """
+    failed = F.col("status").isin("failed", CONFLICT)
+    records = landed.join(record_context(fetches), "fetch_seq").select(
+        _event(LANDING_EVENTS), F.col("fetch_seq").cast("string").alias("ref"), "partition_date", "body", "identifier",
+        F.when(failed, F.col("url")).alias("url"), F.when(failed, F.col("reason")).alias("reason"),
+        F.when(~failed, F.col("file_hash")).alias("file_hash"),
+    )
+    renditions = transformed.select(
+        _event(TRANSFORM_EVENTS), F.col("transformation_identity").alias("ref"), "partition_date", "body", "identifier",
+        F.when(failed, F.col("source_url")).alias("url"), F.when(failed, F.col("reason")).alias("reason"),
+        F.when(~failed, F.col("transformed_file_hash")).alias("transformed_file_hash"),
+    )
+    summaries = [
+        counts.select(F.lit(event).alias("event"), F.lit("").alias("ref"), *[c for c in COUNTS if c in counts.columns])
+        for event, counts in (("run_summary", ingest_summary), ("transformation_summary", summary(transformed)))
+    ]
+    events = records
+    for part in (renditions, *summaries):
+        events = events.unionByName(part, allowMissingColumns=True)
+    counters = F.when(F.col("ref") == "", F.struct(*COUNTS)).alias("counters")
+    line = F.to_json(F.struct(_timestamp(F.current_timestamp()), "event", *TEXTS, counters))
+    return events.select("event", "ref", *TEXTS, *COUNTS, ascii_json(line).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write event lines as text files (one JSON object per line) under ``path``."""
-    lines.select("line").write.mode("append").text(path)
+def write_events(store: Store, events: DataFrame, batch_id: int) -> DataFrame:
+    """Write ``events`` as batch ``batch_id`` and their lines as text beside them; the events as written."""
+    store.write("events", events, batch_id)
+    written = store.spark.read.parquet(f"{store.path('events')}/batch_id={batch_id}")
+    written.select("line").write.mode("overwrite").text(f"{store.path('event_log')}/batch_id={batch_id}")
+    return written

@@ -29,9 +29,11 @@ def _metric(df: DataFrame, name: str, value) -> DataFrame:
     return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
-def ingest_summary(pages: DataFrame, landing: DataFrame, plan: LandPlan) -> DataFrame:
+def ingest_summary(pages: DataFrame, landing: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row: expected, found, succeeded, landed, unchanged, failed, skipped.
 
+    ``outcomes`` are those of the landing run, ``landing`` the rows landed before it.
+
     Each count is a one-row aggregate of its own plan; the rows are stacked
     and folded into columns by one more aggregate (no cross join).
     """
@@ -44,9 +46,9 @@ def ingest_summary(pages: DataFrame, landing: DataFrame, plan: LandPlan) -> Data
         _metric(recs, "failed_records", F.count_if(s == "failed")),
         _metric(pages, "failed_pages", F.count_if(F.col("status_code") != 200)),
         _metric(crawl.skip_from_records(recs, landing), "skipped", F.count_if(F.col("action") == "skip")),
-        _metric(plan.outcomes, "landed", F.count_if(s == "landed")),
-        _metric(plan.outcomes, "unchanged", F.count_if(s == "unchanged")),
-        _metric(plan.outcomes, "failed_fetches", F.count_if(s == "failed")),
+        _metric(outcomes, "landed", F.count_if(s == "landed")),
+        _metric(outcomes, "unchanged", F.count_if(s == "unchanged")),
+        _metric(outcomes, "failed_fetches", F.count_if(s == "failed")),
     ]
     stacked = parts[0]
     for p in parts[1:]:

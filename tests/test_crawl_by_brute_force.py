@@ -268,7 +268,7 @@ def test_ingest_run_summary(spark, data_root, folder):
     pages, landing = read_table(spark, d, "result_pages"), read_table(spark, d, "landing_records")
     fetches, objects = read_table(spark, d, "fetches"), read_table(spark, d, "objects")
     plan = L.plan_landing(fetches, landing, objects)
-    got = reports.ingest_summary(pages, landing, plan).first().asDict()
+    got = reports.ingest_summary(pages, landing, plan.outcomes).first().asDict()
     b = Brute(pages.collect(), [r.source_identity for r in landing.select("source_identity").collect()], {})
     statuses = Counter(r.status for r in plan.outcomes.select("status").collect())
     records = b.records()
