@@ -8,6 +8,7 @@ The statements live beside the plans they check; this module indexes them.
 """
 
 from docflow.plans import audit_sql
+from docflow.plans import editions_sql
 from docflow.plans import fetch_facts_sql
 from docflow.plans import landing_sql
 from docflow.plans import logs_sql
@@ -64,6 +65,9 @@ STATEMENTS: dict[str, str] = {
     "change_rate_by_month": audit_sql.CHANGE_RATE_BY_MONTH,
     "shared_content_identities": audit_sql.SHARED_CONTENT_IDENTITIES,
     "transform_backlog": audit_sql.TRANSFORM_BACKLOG,
+    "export_current_decisions": editions_sql.EXPORT_CURRENT_DECISIONS,
+    "restore_missing_objects": editions_sql.RESTORE_MISSING_OBJECTS,
+    "retry_failed_searches": logs_sql.RETRY_FAILED_SEARCHES,
     "ingest_event_log": logs_sql.INGEST_EVENT_LOG,
     "log_quarantine": logs_sql.LOG_QUARANTINE,
     "failures_by_reason": logs_sql.FAILURES_BY_REASON,
