@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 _SALT = "__salt"
 _HOT = "__hot"
@@ -64,28 +65,32 @@ def salted_join(
     return big_s.join(small_s, [*keys, _SALT], how).drop(_SALT)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+#: Most bytes that are broadcast: the rows pass through the driver and stay on every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
-    The check reads at most ``max_rows + 1`` rows and returns only a count to
-    the driver, so a dimension that grows past the bound silently falls back
-    to a shuffle join instead of flooding every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when the values of ``df`` take at most ``max_bytes``, else ``df``.
 
-#: Most keys broadcast to filter a scan of large rows (documents) before a join.
-KEY_FILTER_ROWS = 5_000_000
+    The size is summed where the rows lie: every task reports one number. A
+    table that grows past the bound is joined by a shuffle instead of
+    flooding the executors.
+    """
+    row_bytes = F.lit(16 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes = row_bytes + F.coalesce(F.octet_length(field.name), F.lit(0))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def keep_keys(big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = KEY_FILTER_ROWS) -> DataFrame:
+def keep_keys(big: DataFrame, keys: DataFrame, on: list[str], max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Rows of ``big`` whose ``on`` columns occur in ``keys``.
 
     ``big`` carries large values (document bytes) and ``keys`` names the few
-    rows a job needs. When ``keys`` has at most ``max_rows`` rows it is
+    rows a job needs. When the keys take at most ``max_bytes`` they are
     broadcast and the filter runs inside the scan tasks of ``big``, so only
     the wanted rows ever reach a shuffle; beyond that it is a shuffle
     semi-join.
     """
-    wanted = keys.select(*on)
-    return big.join(broadcast_if_small(wanted, max_rows), on, "left_semi")
+    return big.join(broadcast_if_small(keys.select(*on), max_bytes), on, "left_semi")

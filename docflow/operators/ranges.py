@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflow.operators.joins import broadcast_if_small
+from docflow.operators.joins import BROADCAST_BYTES, broadcast_if_small
 
 _YEAR = "__year"
 _RANGE_YEAR = "__range_year"
@@ -28,13 +28,13 @@ def _year_of(text: Column) -> Column:
 
 
 def range_join(rows: DataFrame, text_col: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
-               how: str = "inner", broadcast_rows: int = 10_000) -> DataFrame:
+               how: str = "inner", max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Rows whose ``text_col`` lies in ``[lo, hi]`` of a range, joined to it.
 
     ``ranges`` holds ``lo`` and ``hi`` as ``yyyy-MM-dd`` text. ``how`` is
     ``inner`` (one row per row and matching range, with the range's columns)
     or ``left_semi`` (each row in any range once). Null texts match nothing.
-    A side is broadcast only when it has at most ``broadcast_rows`` rows.
+    A side is broadcast only when its values take at most ``max_bytes``.
     """
     years = ranges.withColumn(
         _RANGE_YEAR,
@@ -43,12 +43,12 @@ def range_join(rows: DataFrame, text_col: str, ranges: DataFrame, lo: str = "lo"
     keyed = rows.withColumn(_YEAR, _year_of(F.col(text_col)))
     inside = F.col(text_col).between(F.col(lo), F.col(hi))
     by_year = keyed.filter(F.col(_YEAR).isNotNull()).join(
-        broadcast_if_small(years, broadcast_rows), (F.col(_YEAR) == F.col(_RANGE_YEAR)) & inside, how
+        broadcast_if_small(years, max_bytes), (F.col(_YEAR) == F.col(_RANGE_YEAR)) & inside, how
     )
     odd = keyed.filter(F.col(_YEAR).isNull() & F.col(text_col).isNotNull())
-    small_ranges = broadcast_if_small(ranges, broadcast_rows)
+    small_ranges = broadcast_if_small(ranges, max_bytes)
     if small_ranges is ranges:
-        odd = broadcast_if_small(odd, broadcast_rows)
+        odd = broadcast_if_small(odd, max_bytes)
     odd = odd.join(small_ranges, inside, how)
     cols = [*rows.columns, *([] if how == "left_semi" else ranges.columns)]
     return by_year.select(*cols).unionByName(odd.select(*cols))

@@ -110,9 +110,9 @@ def test_range_join_against_brute_force(spark):
     ranges = spark.createDataFrame(ranges_list, "run_id int, lo string, hi string")
     pairs = sorted((i, r) for i, t in enumerate(texts) for r, lo, hi in ranges_list if t is not None and lo <= t <= hi)
     for limit in (10_000, 0):
-        got = sorted((r.id, r.run_id) for r in range_join(rows, "published_date", ranges, broadcast_rows=limit).collect())
+        got = sorted((r.id, r.run_id) for r in range_join(rows, "published_date", ranges, max_bytes=limit).collect())
         assert got == pairs
-        semi = range_join(rows, "published_date", ranges, how="left_semi", broadcast_rows=limit)
+        semi = range_join(rows, "published_date", ranges, how="left_semi", max_bytes=limit)
         assert sorted(r.id for r in semi.collect()) == sorted({i for i, _ in pairs})
         assert semi.columns == ["id", "published_date"]
 
@@ -126,6 +126,6 @@ def test_keep_keys_same_rows_broadcast_or_shuffled(spark):
     )
     keys = spark.createDataFrame([("landing", "p3"), ("landing", "p3"), ("landing", "p7"), ("processed", "p9"),
                                   ("landing", "nope")], "bucket string, path string")
-    for limit in (10, 0):
+    for limit in (1000, 0):
         got = sorted((r.path, len(r.content)) for r in keep_keys(big, keys, ["bucket", "path"], limit).collect())
         assert got == [("p3", 3), ("p7", 7)]
