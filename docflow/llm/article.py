@@ -8,7 +8,7 @@ path from there up to the body is the threshold by which neighbouring parts
 still count as article text.
 
 Parts that name themselves as something else (navigation, forms, adverts,
-reader comments and the like) are left out of the tree.
+reader comments and the like) are taken out of the tree once it is whole.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ CONTAINERS = frozenset("article blockquote body center details div dl fieldset h
 LEFT_OUT = frozenset(
     "head script style noscript template nav aside form button select textarea input iframe object svg canvas menu dialog title".split()
 )
+#: Elements that stand in the head of a page; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Left out unless they stand inside an article.
 PAGE_ENDS = frozenset(("header", "footer"))
 #: Words in a class, id or role that name a part as something other than the article.
@@ -49,7 +51,7 @@ NAMED = frozenset(
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
-    "option": ({"option"}, {"select"}),
+    "option": ({"option"}, {"select"}), **dict.fromkeys(("thead", "tbody", "tfoot"), ({"caption", "thead", "tbody", "tfoot"}, {"table"})),
 }
 _WORDS = re.compile(r"[a-z]+")
 
@@ -57,10 +59,10 @@ _WORDS = re.compile(r"[a-z]+")
 class Element:
     """A node of the tree with what its density needs, its own children included."""
 
-    __slots__ = ("chars", "children", "density", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
+    __slots__ = ("chars", "children", "density", "left_out", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.children = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, left_out: bool = False):
+        self.tag, self.parent, self.children, self.left_out = tag, parent, [], left_out
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -71,44 +73,35 @@ class Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
-        self.skipped: list[str] = []  # open elements below one that is left out
         self.articles = 0
         self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
-        if tag in BLOCK and tag not in ENDS:
-            self._close({"p"}, {"table", "td", "th", "button"})
-        elif tag in ENDS:
+        if tag == "body" or self.at.tag == "head" and tag not in HEAD:
+            self._close({"head"}, set())
+        if tag in ENDS:
             self._close(*ENDS[tag])
+        if tag in BLOCK:
+            self._close({"p"}, {"table", "td", "th", "button"})
         if tag in VOID:
             if tag not in LEFT_OUT:
                 self.at.children.append(Element(tag, self.at))
-        elif tag in LEFT_OUT or tag in PAGE_ENDS and not self.articles or tag not in ("html", "body", "article", "main") and self._named(attrs):
-            self.skipped.append(tag)
-        else:
-            self.articles += tag in ("article", "main")
-            element = Element(tag, self.at)
-            self.at.children.append(element)
-            self.at = element
-            self.open[tag] += 1
+            return
+        left_out = tag in LEFT_OUT or tag in PAGE_ENDS and not self.articles or tag not in ("html", "body", "article", "main") and self._named(attrs)
+        self.articles += tag in ("article", "main")
+        element = Element(tag, self.at, left_out)
+        self.at.children.append(element)
+        self.at = element
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            elif tag in ("body", "html"):
-                self.skipped.clear()
-        elif tag not in ("body", "html"):
+        if tag not in ("body", "html"):
             self._close({tag}, {"table"} - {tag} if tag not in BLOCK else set())
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.at.children.append(data)
+        if self.at.tag == "head" and data.strip():
+            self._close({"head"}, set())
+        self.at.children.append(data)
 
     def _named(self, attrs: list[tuple[str, str | None]]) -> bool:
         return any(
@@ -141,6 +134,17 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def leave_out(root: Element) -> None:
+    """Take the parts that aren't the article out of the tree; the words around a block stay apart."""
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        element.children = [
+            child if isinstance(child, str) or not child.left_out else " " if child.tag in BLOCK else "" for child in element.children
+        ]
+        waiting += [child for child in element.children if isinstance(child, Element)]
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in the densities of all elements, which are returned, outer before inner."""
     found = _elements(root)
@@ -215,6 +219,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    leave_out(tree.root)
     return "\n".join(blocks(main_parts(tree.root)))
 
 

@@ -158,6 +158,17 @@ def test_article_text(html, text):
     assert article.main_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    # Made-up pages whose left-out parts lack their end tags.
+    ("<body><div><p class=notice>Read this first<p>The article.<p>More of it.</div></body>", "The article.\nMore of it."),
+    ("<body><ul><li class=share>send<li>first item<li>second item</ul></body>", "first item\nsecond item"),
+    ("<body><div><nav><a href=x>menu</a></div><div><p>The article.</div></body>", "The article."),
+    ("<head><title>t</title><body><p>The article.", "The article."),
+])
+def test_left_out_parts_end_where_others_do(html, text):
+    assert article.main_text(html) == text
+
+
 def test_article_of_a_deep_page():
     assert article.main_text("<div>" * 20_000 + "deep text" + "<p>x") == "deep text\nx"
 
