@@ -8,7 +8,9 @@ path from there up to the body is the threshold by which neighbouring parts
 still count as article text.
 
 Parts that name themselves as something else (navigation, forms, adverts,
-reader comments and the like) are taken out of the tree once it is whole.
+reader comments and the like) are taken out of the tree once it is whole, unless
+they turn out to be wrapped around the article: the name of a wrapper may speak
+of a sidebar that it has, or hasn't.
 """
 
 from __future__ import annotations
@@ -34,10 +36,12 @@ BLOCK = frozenset(
 CONTAINERS = frozenset("article blockquote body center details div dl fieldset html li main ol section table tbody td tr ul".split())
 #: Elements that never hold article text.
 LEFT_OUT = frozenset(
-    "head script style noscript template nav aside form button select textarea input iframe object svg canvas menu dialog title".split()
+    "head script style noscript template nav aside button select textarea input iframe object svg canvas menu dialog title".split()
 )
 #: Elements that stand in the head of a page; any other one ends it.
 HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that mark an article.
+ARTICLES = frozenset(("article", "main"))
 #: Left out unless they stand inside an article.
 PAGE_ENDS = frozenset(("header", "footer"))
 #: Words in a class, id or role that name a part as something other than the article.
@@ -47,6 +51,10 @@ NAMED = frozenset(
     "popup promo promoted promotion recommended related replies respond search share sharing sidebar sidenav skip social sponsor "
     "sponsored subscribe taboola toolbar widget widgets".split()
 )
+#: Those of them whose parts often hold more text than the article.
+WORDY = frozenset("comment comments consent contentinfo cookie cookies disqus footer gdpr replies respond".split())
+#: Shares of the page's text that a part must exceed to count as a wrapper of the article; no part exceeds the last.
+MOST, NEARLY_ALL, NEVER = 0.5, 0.95, 1.0
 #: Start tags that end an open element, and the elements within which they do so.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -57,11 +65,14 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class Element:
-    """A node of the tree with what its density needs, its own children included."""
+    """A node of the tree with what its density needs, its own children included.
+
+    ``left_out`` is zero, or the share of the page's text above which the element stays all the same.
+    """
 
     __slots__ = ("chars", "children", "density", "left_out", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool = False):
+    def __init__(self, tag: str, parent: Element | None, left_out: float = 0.0):
         self.tag, self.parent, self.children, self.left_out = tag, parent, [], left_out
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -87,9 +98,8 @@ class Tree(HTMLParser):
             if tag not in LEFT_OUT:
                 self.at.children.append(Element(tag, self.at))
             return
-        left_out = tag in LEFT_OUT or tag in PAGE_ENDS and not self.articles or tag not in ("html", "body", "article", "main") and self._named(attrs)
-        self.articles += tag in ("article", "main")
-        element = Element(tag, self.at, left_out)
+        element = Element(tag, self.at, self._left_out(tag, attrs))
+        self.articles += tag in ARTICLES
         self.at.children.append(element)
         self.at = element
         self.open[tag] += 1
@@ -103,12 +113,15 @@ class Tree(HTMLParser):
             self._close({"head"}, set())
         self.at.children.append(data)
 
-    def _named(self, attrs: list[tuple[str, str | None]]) -> bool:
-        return any(
-            name == "hidden" or name == "aria-hidden" and value == "true"
-            or name in ("class", "id", "role") and not NAMED.isdisjoint(_WORDS.findall((value or "").lower()))
-            for name, value in attrs
-        )
+    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> float:
+        if tag in ("html", "body"):
+            return 0.0
+        if tag in LEFT_OUT or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
+            return NEVER
+        words = {word for name, value in attrs if name in ("class", "id", "role") for word in _WORDS.findall((value or "").lower())}
+        if tag in PAGE_ENDS and not self.articles or not WORDY.isdisjoint(words):
+            return NEARLY_ALL
+        return MOST if tag == "form" or not NAMED.isdisjoint(words) else 0.0
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` comes first."""
@@ -121,7 +134,7 @@ class Tree(HTMLParser):
             element = element.parent
         if element.parent:
             while self.at is not element.parent:
-                self.articles -= self.at.tag in ("article", "main")
+                self.articles -= self.at.tag in ARTICLES
                 self.open[self.at.tag] -= 1
                 self.at = self.at.parent
 
@@ -134,15 +147,44 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def wrappers(found: list[Element], named: set[Element], share: float) -> set[Element]:
+    """Those of the ``named`` elements that are wrapped around the article.
+
+    They hold an article element or over ``share`` of the page's text outside
+    links; both, if an article element stands outside them and all other named
+    ones. Articles named as reader comments don't count.
+    """
+    text, articles, free = (dict.fromkeys(found, 0) for _ in range(3))  # free: articles outside named elements
+    for element in reversed(found):
+        text[element] = 0 if element.tag == "a" else text[element] + sum(len(child.strip()) for child in element.children if isinstance(child, str))
+        if element.tag in ARTICLES and element.left_out < NEARLY_ALL:
+            articles[element] += 1
+            free[element] += 1
+        if element.parent:
+            text[element.parent] += text[element]
+            articles[element.parent] += articles[element]
+            free[element.parent] += 0 if element in named else free[element]
+    page = found[0]
+    kept, others = set(), {page: free[page]}
+    for element in found[1:]:
+        others[element] = others[element.parent]
+        if element in named:
+            signs = (articles[element] > 0, text[element] > share * text[page])
+            if all(signs) if others[element] else any(signs):
+                kept.add(element)
+                others[element] += free[element]
+    return kept
+
+
 def leave_out(root: Element) -> None:
     """Take the parts that aren't the article out of the tree; the words around a block stay apart."""
-    waiting = [root]
-    while waiting:
-        element = waiting.pop()
-        element.children = [
-            child if isinstance(child, str) or not child.left_out else " " if child.tag in BLOCK else "" for child in element.children
-        ]
-        waiting += [child for child in element.children if isinstance(child, Element)]
+    for share in (NEVER, NEARLY_ALL, MOST):
+        found = _elements(root)
+        gone = {element for element in found if element.left_out == share and element.tag not in ARTICLES}
+        if gone and share < NEVER:
+            gone -= wrappers(found, gone, share)
+        for outer in {element.parent for element in gone}:
+            outer.children = [(" " if child.tag in BLOCK else "") if child in gone else child for child in outer.children]
 
 
 def measure(root: Element) -> list[Element]:

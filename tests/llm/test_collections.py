@@ -169,6 +169,24 @@ def test_left_out_parts_end_where_others_do(html, text):
     assert article.main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='layout has-sidebar'>", "<div class=no-sidebar>", "<div class=with-nav>", "<div id=share-price-report>", "<form action=/page>", "<div class=comments-open>",
+])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_of_the_article_stay(wrapper, inner):
+    # A made-up page; the parts beside the article have names of the same kind.
+    page = f"""<body><div class=cookie>We use cookies.</div>{wrapper}<div class=sidebar><p>More to read.</div>
+        <{inner}><h1>Prices</h1><p>{"Prices rose again. " * 20}</{inner}><form><p>Your mail</form></{wrapper[1:5].strip()}></body>"""
+    assert article.main_text(page) == "Prices\n" + ("Prices rose again. " * 20).strip()
+
+
+@pytest.mark.parametrize("comment", ["div", "article class=comment"])
+def test_long_comments_are_no_wrapper(comment):
+    # A made-up page with more comments than article.
+    page = f"<div><h1>Prices</h1><p>{'Prices rose. ' * 9}</div><div id=comments>{f'<{comment}>I knew that they would.</{comment[:7].strip()}>' * 40}</div>"
+    assert article.main_text(page) == "Prices\n" + ("Prices rose. " * 9).strip()
+
+
 def test_article_of_a_deep_page():
     assert article.main_text("<div>" * 20_000 + "deep text" + "<p>x") == "deep text\nx"
 
