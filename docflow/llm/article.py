@@ -3,9 +3,12 @@
 A page's elements form a tree. The density of an element is its characters for
 each tag, adjusted for the share of text and tags that belong to links: prose
 scores high, lists of links low. Adding up the densities of an element's
-children marks the one that holds most of the prose. The lowest density on the
-path from there up to the body is the threshold by which neighbouring parts
-still count as article text.
+children marks the one that holds most of the prose, the core. All text of the
+article element around it belongs to the article. So does all that stands
+beside it in the main element, or in the whole page if nothing marks the
+article, except lists of links. For those, and for parts outside of what is
+marked, the lowest density on the path from the core up to the body is the
+threshold by which they still count as article text.
 
 Parts that name themselves as something else (navigation, forms, adverts,
 reader comments and the like) are taken out of the tree once it is whole, unless
@@ -19,6 +22,7 @@ import math
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -70,11 +74,11 @@ class Element:
     ``left_out`` is zero, or the share of the page's text above which the element stays all the same.
     """
 
-    __slots__ = ("chars", "children", "density", "left_out", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
+    __slots__ = ("chars", "children", "density", "left_out", "link_chars", "link_tags", "links", "parent", "sum", "tag", "tags")
 
     def __init__(self, tag: str, parent: Element | None, left_out: float = 0.0):
         self.tag, self.parent, self.children, self.left_out = tag, parent, [], left_out
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = self.links = 0
         self.density = self.sum = 0.0
 
 
@@ -193,9 +197,9 @@ def measure(root: Element) -> list[Element]:
     for element in reversed(found):
         element.chars += sum(len(" ".join(child.split())) for child in element.children if isinstance(child, str))
         if element.tag == "a":
-            element.link_chars, element.link_tags = element.chars, element.tags + 1
+            element.link_chars, element.link_tags, element.links = element.chars, element.tags + 1, 1
         if element.parent:
-            for count in ("chars", "link_chars", "link_tags"):
+            for count in ("chars", "link_chars", "link_tags", "links"):
                 setattr(element.parent, count, getattr(element.parent, count) + getattr(element, count))
             element.parent.tags += element.tags + 1
     body_chars, body_links = max(1, root.chars), root.link_chars
@@ -212,24 +216,42 @@ def measure(root: Element) -> list[Element]:
     return found
 
 
-def main_parts(root: Element) -> list[Element]:
-    """The elements that make up the article, in page order."""
+def link_lists(nodes: list[Element | str]) -> list[bool]:
+    """For each of some neighbours, whether it is or belongs to a list of links: three or more with over half of the text.
+
+    Texts and inline elements that follow each other are judged together.
+    """
+    found: list[bool] = []
+    for _, run in groupby(nodes, lambda node: isinstance(node, Element) and node.tag in BLOCK and node):
+        run = list(run)
+        elements = [node for node in run if isinstance(node, Element)]
+        chars = sum(len(" ".join(node.split())) if isinstance(node, str) else node.chars for node in run)
+        found += [sum(node.links for node in elements) > 2 and 2 * sum(node.link_chars for node in elements) > chars] * len(run)
+    return found
+
+
+def keep_article(root: Element) -> None:
+    """Take everything but the article out of the tree."""
     found = measure(root)
-    best = max((element for element in found if element.tag in CONTAINERS), key=lambda element: element.sum)
-    path = [best]
+    core = max((element for element in found if element.tag in CONTAINERS), key=lambda element: element.sum)
+    path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(element.density for element in path)
-    parts = [best]
-    for inner, outer in zip(path, path[1:]):
-        at = outer.children.index(inner)
-        beside = [child if isinstance(child, Element) and (child.density >= threshold or child.tag in ("h1", "h2")) else None for child in outer.children]
-        parts = [*filter(None, beside[:at]), *parts, *filter(None, beside[at + 1:])]
-    return parts
-
-
-def blocks(parts: list[Element]) -> list[str]:
-    """Texts of the blocks inside ``parts``, white space turned into single spaces, without empty ones."""
+    whole = max((place for place, element in enumerate(path) if element.tag == "article"), default=0)
+    marked = max((place for place, element in enumerate(path) if element.tag in ARTICLES), default=len(path))
+    for place in range(whole + 1, len(path)):
+        inner, children = path[place - 1], path[place].children
+        doubtful = link_lists(children) if place <= marked else [True] * len(children)
+        path[place].children = [
+            child if child is inner or not doubt or isinstance(child, Element) and (child.density >= threshold or child.tag in ("h1", "h2"))
+            else " " if isinstance(child, str) or child.tag in BLOCK else ""
+            for child, doubt in zip(children, doubtful, strict=True)
+        ]
+
+
+def blocks(root: Element) -> list[str]:
+    """Texts of the blocks inside ``root``, white space turned into single spaces, without empty ones."""
     found: list[str] = []
     run: list[str] = []
 
@@ -238,7 +260,7 @@ def blocks(parts: list[Element]) -> list[str]:
             found.append(text)
         run.clear()
 
-    waiting: list[Element | str | None] = [x for part in reversed(parts) for x in (None, part)]
+    waiting: list[Element | str | None] = [root]
     while waiting:
         node = waiting.pop()
         if node is None:
@@ -262,7 +284,8 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     leave_out(tree.root)
-    return "\n".join(blocks(main_parts(tree.root)))
+    keep_article(tree.root)
+    return "\n".join(blocks(tree.root))
 
 
 @F.pandas_udf(T.StringType())

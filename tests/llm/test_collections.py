@@ -187,6 +187,18 @@ def test_long_comments_are_no_wrapper(comment):
     assert article.main_text(page) == "Prices\n" + ("Prices rose. " * 9).strip()
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div", "div class=has-sidebar"])
+@pytest.mark.parametrize("core", ["section", "ul", "table", "blockquote"])
+def test_all_sections_of_an_uneven_article_stay(outer, core):
+    # A made-up article, most of whose text is in one part, beside a list of links.
+    item = {"section": "<p>", "ul": "<li>", "table": "<tr><td>", "blockquote": "<p>"}[core]
+    say = lambda word, n: " ".join([word] * (n // (len(word) + 1)))
+    html = f"""<body><div><a href=a>Home</a> | <a href=b>World news</a> | <a href=c>Sport</a></div><{outer}><h1>Head</h1><p>{say("intro", 200)}</p>bare <b>text</b> here
+        <{core}>{(item + say("long", 300)) * 10}</{core}><section><h2>Next</h2><p>{say("second", 200)}</p><p>{say("third", 200)}</p></section>and the end</{outer[:7].split()[0]}></body>"""
+    want = ["Head", say("intro", 200), "bare text here", *[say("long", 300)] * 10, "Next", say("second", 200), say("third", 200), "and the end"]
+    assert article.main_text(html).split("\n") == want
+
+
 def test_article_of_a_deep_page():
     assert article.main_text("<div>" * 20_000 + "deep text" + "<p>x") == "deep text\nx"
 
