@@ -24,7 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -202,6 +202,19 @@ def links(hashes: DataFrame, distance: int = 3, crowded: int = 50_000) -> DataFr
     return every.mapInPandas(search, "a long, b long").distinct()
 
 
+def _groups(hashed: DataFrame, distance: int) -> DataFrame:
+    """``hash, first``: the smallest ``name`` among all rows of ``hashed`` (``hash, name``) that links lead to.
+
+    Fingerprints themselves are the nodes, so rows need no names of their own.
+    """
+    nodes = stage(hashed.groupBy("hash").agg(F.min("name").alias("name")), "simhash_nodes")
+    linked = components(links(nodes.select("hash", F.col("hash").alias("node")), distance)).withColumnRenamed("node", "hash")
+    linked = stage(linked.join(nodes, "hash"), "linked_nodes")
+    named = linked.join(linked.groupBy("component").agg(F.min("name").alias("first")), "component").select("hash", "component", "first")
+    first = F.when(F.col("component").isNull(), F.col("name")).otherwise(F.col("first"))
+    return nodes.join(named, "hash", "left").select("hash", first.alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id, hash, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -212,25 +225,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     too, but never name a group unless it has no other row. An empty table
     gives an empty result.
     """
-    hashed = stage(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("hash")), "simhash")
-    nodes = stage(hashed.groupBy("hash").agg(F.min("doc_id").alias("node")), "simhash_nodes")
-    groups = components(links(nodes.where("node is not null"), distance))
-    named = nodes.join(groups, "node", "left").select("hash", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(named, "hash").select("doc_id", "hash", "component_id")
+    hashed = stage(docs.select(F.col("doc_id").alias("name"), fingerprint(F.col("text"), shingle).alias("hash")), "simhash")
+    return hashed.join(_groups(hashed, distance), "hash").select(F.col("name").alias("doc_id"), "hash", F.col("first").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One row of ``docs`` for each group of near-duplicates: the one with the smallest ``doc_id``.
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest ``doc_id``, null only if all are.
 
     Of several rows with that ``doc_id``, the one whose text has the smallest
-    hash stays. The columns of ``docs`` are kept as they are.
+    hash stays. Unlike texts stay, also if their ids are equal or null. The
+    columns of ``docs`` are kept as they are.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    kept = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept")
-    ids = groups.groupBy(F.col("doc_id").alias("__id")).agg(kept).where("kept <> 1")
-    ids = stage(ids, "dropped_documents")  # few, as a rule, so the texts need not be shuffled to leave them out
-    chosen = docs.join(ids.where("kept = 0"), docs["doc_id"].eqNullSafe(ids["__id"]), "left_anti")
-    if ids.where("kept > 1").isEmpty():
-        return chosen
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return chosen.withColumn("__place", F.row_number().over(first)).where("__place = 1").drop("__place")
+    keys = ["__key", "__check"]  # 128 bits of id and text, which name a row and its exact copies
+    keyed = docs.withColumns({"__key": F.xxhash64("text", "doc_id"), "__check": F.xxhash64(F.lit(1), "text", "doc_id")})
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)
+    hashed = stage(keyed.select(name.alias("name"), fingerprint(F.col("text"), shingle).alias("hash")), "simhash")
+    rows = hashed.join(_groups(hashed, distance), "hash").select("name.__key", "name.__check", (F.col("name") == F.col("first")).alias("kept"))
+    odd = rows.groupBy(keys).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
+    odd = stage(odd, "dropped_documents")  # few, as a rule, so the texts need not be shuffled to leave them out
+    copied = odd.where("kept")
+    if copied.isEmpty():
+        return keyed.join(odd, keys, "left_anti").select(docs.columns)
+    one = keyed.join(copied, keys, "left_semi").groupBy(keys).agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return keyed.join(odd, keys, "left_anti").select(docs.columns).unionByName(one.select("row.*"))

@@ -179,6 +179,19 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.keep_one(df.limit(0)).count() == 0
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    texts = [prose(seed, 400) for seed in range(20, 28)]
+    rows = [(None, text) for text in texts[:4]] + [(7, text) for text in texts[4:7]] + [(8, texts[7])]
+    copies = [(None, texts[0]), (None, texts[1] + " end"), (7, texts[4]), (9, texts[5]), (3, texts[2]), (None, texts[7])]
+    df = spark.createDataFrame([(*row, "x") for row in rows + copies], "doc_id long, text string, source string")
+    kept = simhash.keep_one(df)
+    assert kept.columns == df.columns
+    got = sorted(((row["text"].removesuffix(" end"), row["doc_id"]) for row in kept.collect()), key=lambda row: texts.index(row[0]))
+    assert got == list(zip(texts, [None, None, 3, None, 7, 7, 7, 8]))
+    groups = {(r["doc_id"], r["hash"] & simhash.ALL_BITS): r["component_id"] for r in simhash.near_duplicates(df).collect()}
+    assert groups[None, simhash.simhash(texts[2])] == 3 and groups[None, simhash.simhash(texts[3])] is None
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 200)] + [(5, 5), (300, 301), (301, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
