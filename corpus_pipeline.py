@@ -18,8 +18,14 @@ from docflow.session import stage
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
-    known = language.identify(docs.select(F.struct("*").alias("row"), "text"), language.fit(docs))
+    """Documents whose language can be told; those without text or letters go.
+
+    If no document has a label to learn languages from, all with letters stay.
+    """
+    model = language.fit(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify(docs.select(F.struct("*").alias("row"), "text"), model)
     return known.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 

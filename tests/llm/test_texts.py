@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from docflow.llm import digest, language, simhash, tokens
 from docflow.llm.components import components
 from docflow.llm.ordering import with_following, with_running_total
@@ -102,6 +103,13 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(df, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "Some words"), (2, "слова"), (3, "12 - 3"), (4, ""), (5, None), (6, "7\né")]
+    df = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, df, "")
+    assert kept.columns == df.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 6]
+
+
 def test_trigrams_of_long_text_do_not_depend_on_slices(monkeypatch):
     text = prose(8, 3000)
     whole = language.trigram_counts(text)
