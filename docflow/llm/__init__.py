@@ -13,4 +13,7 @@ them to a folder of tables. Nothing outside this package imports it.
 * ``archive``     WARC writing, its two-level capture index and lookups
 * ``article``     main text of a web page by composite text density
 * ``tokens``      token ids and counts of whole texts, however long
+* ``trie``        the prefix trie of conversations, with subtree totals by tree contraction
+* ``interactions`` what filters remove in every order, from tables of failing ids
+* ``toxicity``    a convolutional classifier of toxic texts, with thresholds by language
 """

@@ -11,9 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.llm import archive, article, digest, language, mixing, neighbours, packing, simhash, tokens
+from docflow.llm import archive, article, digest, interactions, language, mixing, neighbours, packing, simhash, tokens, toxicity
 from docflow.llm.ordering import with_following
-from docflow.session import ensure_required, new_work_dir
+from docflow.session import ensure_required, new_work_dir, stage
 
 #: Sequence length, in tokens, that documents are packed for.
 SEQUENCE = 2048
@@ -111,3 +111,25 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read(spark, data_dir, "pages").withColumn("text", article.extract(F.col("html")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model trained on four fifths of the labelled ones.
+
+    The other fifth, by a checksum of the id, is marked ``held_out`` to
+    measure accuracy on.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    scored = toxicity.score(docs, toxicity.fit(docs.where(~held_out).join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and every order of five filters, what each step removes and which good or toxic documents go."""
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good_lost"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic_lost"))
+    docs, failing = interactions.failing_ids(read(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")))
+    docs = stage(docs.join(labels, "doc_id", "left").fillna(0, ["good_lost", "toxic_lost"]).drop("doc_id"), "audited")
+    return interactions.orders(docs, failing, ["good_lost", "toxic_lost"]).drop("filter")
