@@ -2,9 +2,10 @@
 
 Each filter is run once over all documents and leaves a table with the ids it
 fails. What a filter removes after others have run is its table without the ids
-that theirs hold: one left-anti join for each filter before it. All of these
-joins are on the id, so every table is shuffled once at most, and only small
-counts come out of each. Any order of the filters is then a sum of such counts.
+that theirs hold. One left-anti join with each filter's table extends all sets of
+filters before it at once, so there are as many joins as filters, though far
+more sets. Only ids and small labels move. Any order of the filters is then put
+together from counts.
 """
 
 from __future__ import annotations
@@ -26,16 +27,18 @@ def removals(docs: DataFrame, failing: dict[str, DataFrame], losses: list[str])
     of the ids it fails. ``before`` names the filters that ran before, in
     order of name. Where nothing is removed there is no row.
     """
-    counts = None
+    left = None
     for name, ids in sorted(failing.items()):
-        left = [("", docs.join(ids, "id", "left_semi"))]
-        for other in sorted(failing.keys() - {name}):
-            left += [(before + other, rows.join(failing[other], "id", "left_anti")) for before, rows in left]
-        for before, rows in left:
-            one = rows.groupBy("part").agg(F.count(F.lit(1)).alias("removed"), *[F.sum(loss).cast("long").alias(loss) for loss in losses])
-            one = one.select("part", F.lit(name).alias("filter"), F.lit(before).alias("before"), "removed", *losses)
-            counts = one if counts is None else counts.unionByName(one)
-    return counts
+        first = docs.join(ids, "id", "left_semi").withColumns({"filter": F.lit(name), "before": F.lit("")})
+        left = first if left is None else left.unionByName(first)
+    left = stage(left, "first_removals")
+    for other, ids in sorted(failing.items()):
+        # Whatever is removed after some filters is also removed after ``other`` too, unless that fails it.
+        later = left.where(F.col("filter") != other).join(ids, "id", "left_anti").withColumn("before", F.concat("before", F.lit(other)))
+        left = left.unionByName(later)
+        if other != max(failing):
+            left = stage(left, "later_removals")
+    return left.groupBy("part", "filter", "before").agg(F.count(F.lit(1)).alias("removed"), *[F.sum(loss).cast("long").alias(loss) for loss in losses])
 
 
 def orders(docs: DataFrame, failing: dict[str, DataFrame], losses: list[str]) -> DataFrame:
