@@ -121,8 +121,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = toxicity.score(docs, toxicity.fit(docs.where(~held_out).join(labels, "doc_id")))
+    model = toxicity.fit(docs.where(~held_out), read(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -202,21 +202,23 @@ class Model:
         self.network, self.languages, self.thresholds = network, languages, thresholds
 
 
-def fit(labelled: DataFrame, per_class: int = 1500, most_chars: int = 20_000) -> Model:
-    """A model from ``text``, ``toxic`` (1 or 0) and ``lang``, of which any may be null.
-
-    About ``per_class`` different texts of each class are read, picked by a
-    hash of the text, none longer than ``most_chars``: this bounds what the
-    driver trains on. A quarter of them sets the thresholds. A language with
-    fewer than five of either class there shares the threshold of all. Without
-    texts of both classes, every text gets the same low score.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, most_chars: int = 20_000) -> Model:
+    """A model from ``docs`` (``doc_id, text, lang``) and ``labels`` (``doc_id, toxic``, 1 or 0).
+
+    About ``per_class`` labelled documents of each class are read, picked by a
+    hash of their id, copies once and none longer than ``most_chars``: this
+    bounds what the driver trains on. A quarter of them sets the thresholds. A
+    language with fewer than five of either class there shares the threshold
+    of all. Rows with nulls are passed over. Without texts of both classes,
+    every text gets a low score.
     """
-    languages = language.fit(labelled)
-    usable = labelled.select("text", "toxic", "lang").where("text is not null and toxic in (0, 1)").where(F.length("text") <= most_chars)
-    sizes = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    place = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    languages = language.fit(docs)
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic") == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(min(1.0, per_class / sizes.get(0, 1)))
-    sample = usable.where(place <= F.lit(2.0**63) * rate).groupBy("text").agg(F.max("toxic").alias("toxic"), F.max("lang").alias("lang"))
+    picked = labels.distinct().where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) <= F.lit(2.0**63) * rate)
+    sample = docs.select("doc_id", "text", "lang").where(F.length("text") <= most_chars).join(F.broadcast(picked), "doc_id")  # about per_class rows of each class
+    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"), F.max("lang").alias("lang"))
     sample = sample.toPandas().sort_values("text", ignore_index=True).sample(frac=1, random_state=5)
     toxic, aside = (sample["toxic"] == 1).to_numpy(bool), np.arange(len(sample)) % 4 == 0
     network = train([word_forms(text) for text in sample["text"][~aside]], toxic[~aside])

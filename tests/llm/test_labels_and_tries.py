@@ -155,7 +155,7 @@ def labelled(spark):
 
 
 def test_toxicity_is_learnt_and_told_from_unseen_texts(spark, labelled):
-    model = toxicity.fit(labelled.where("doc_id % 5 > 0"))
+    model = toxicity.fit(labelled.where("doc_id % 5 > 0"), labelled.select("doc_id", "toxic"))
     held_out = toxicity.score(labelled.where("doc_id % 5 = 0").withColumn("score", F.lit("old")), model)
     assert held_out.columns == ["doc_id", "text", "toxic", "lang", "score"]
     rows = held_out.collect()
@@ -168,5 +168,5 @@ def test_toxicity_is_learnt_and_told_from_unseen_texts(spark, labelled):
 
 def test_toxicity_without_labels_of_both_classes_finds_nothing(spark, labelled):
     for some in (labelled.limit(0), labelled.where("toxic = 0").limit(50), labelled.withColumn("toxic", F.lit(None).cast("int")).limit(50)):
-        scored = toxicity.score(labelled.limit(20), toxicity.fit(some))
+        scored = toxicity.score(labelled.limit(20), toxicity.fit(labelled, some))
         assert all(0 <= row["score"] < 0.5 for row in scored.collect())
