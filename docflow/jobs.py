@@ -26,8 +26,9 @@ from docflow.plans.editions import version_text_changes as text_changes
 from docflow.plans.event_lines import landing_event_lines, run_events, write_events
 from docflow.plans.frontier import crawl_frontier as open_urls
 from docflow.plans.repair import restore_missing
+from docflow.plans.run_counts import SEARCH, fetches_to_take, run_counts, searches_of_runs, valid_runs
 from docflow.schemas import LANDING_COLUMNS
-from docflow.session import new_work_dir
+from docflow.session import new_work_dir, stage
 from docflow.sources.store import Store
 from docflow.sources.tables import Tables, read_table
 from docflow.streaming import dedupe as SD
@@ -504,26 +505,34 @@ def _base_store(spark: SparkSession, data_dir: str, name: str) -> Store:
 
 
 def ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the fetch batch, then transform every valid requested range; report per run.
-
-    The transform runs only when landing completed as a process (record
-    failures do not stop it). Each valid run reports the landing counts and
-    the transform outcomes of the versions in its range; its status is
-    ``failed`` when any of those failed, else ``succeeded``. Rejected runs
-    report ``rejected`` with their reason.
+    """Land what the valid requests ask for, then transform every requested range; report per run.
+
+    One landing batch and one transform serve all requests. A fetch is taken
+    if a valid run covers its search and either refreshes or doesn't know the
+    decision yet. The transform runs only when landing completed as a process
+    (record failures do not stop it). Each run reports its own fetches and the
+    versions in its range; it is ``failed`` when any of those failed to
+    transform. Rejected runs report ``rejected`` with their reason.
     """
     t = Tables(spark, data_dir)
     store = _base_store(spark, data_dir, "ingest_then_transform")
     runs = U.validate_runs(t.run_requests)
+    searches = t.fetches.select(*SEARCH).distinct()
+    asked = stage(searches_of_runs(valid_runs(runs), t.bodies, searches), "searches_of_runs")
     try:
-        landed = land_batch(store, t.fetches, 0)
+        landed = land_batch(store, t.fetches, 0, only=fetches_to_take(t.fetches, asked, t.landing_records))
     except Exception as exc:
         return runs.select(
             "run_id", "valid", "reason", F.lit(f"failed: {type(exc).__name__}").alias("status"),
-            *[F.lit(None).cast("long").alias(c) for c in ("landed", "unchanged", "ingest_failed", "found",
-                                                          "succeeded", "skipped", "transform_failed")],
+            *[F.lit(None).cast("long").alias(c) for c in R.REPORTED],
         )
-    return R.run_report(store, runs, landed)
+    return R.run_report(store, runs, t.fetches, asked, landed)
+
+
+def ingest_then_transform_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every requested run lands and transforms on its own, with its dates, bodies and refresh switch."""
+    t = Tables(spark, data_dir)
+    return run_counts(t.run_requests, t.bodies, t.fetches, t.landing_records, t.objects, t.processed_records)
 
 
 def run_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,29 @@ def range_join(rows: DataFrame, text_col: str, ranges: DataFrame, lo: str = "lo"
     odd = odd.join(small_ranges, inside, how)
     cols = [*rows.columns, *([] if how == "left_semi" else ranges.columns)]
     return by_year.select(*cols).unionByName(odd.select(*cols))
+
+
+def overlap_join(rows: DataFrame, start: str, end: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
+                 extra: Column | None = None, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Rows whose interval from ``start`` to ``end`` shares a day with a range, joined to it.
+
+    All four are inclusive and compared as text; ``lo`` and ``hi`` are ``yyyy-MM-dd``.
+    Both sides are listed under every year they touch and meet in the first
+    year they share, which makes this an equi-join too. ``extra`` is a further
+    condition. Intervals whose ends have no four-digit year are compared with
+    every range, one side broadcast if it is small.
+    """
+    def years(first: Column, last: Column) -> Column:
+        return F.sequence(F.substring(first, 1, 4).cast("int"), F.substring(last, 1, 4).cast("int"))
+
+    first, last = F.least(start, end), F.greatest(start, end)
+    overlap = (F.col(start) <= F.col(hi)) & (F.col(end) >= F.col(lo))
+    overlap = overlap if extra is None else overlap & extra
+    dated = _year_of(F.col(start)).isNotNull() & _year_of(F.col(end)).isNotNull()
+    keyed = rows.filter(dated).withColumn(_YEAR, F.explode(years(first, last)))
+    by_year = ranges.withColumn(_RANGE_YEAR, F.explode(years(F.col(lo), F.col(hi))))
+    met = F.col(_YEAR) == F.greatest(F.substring(first, 1, 4).cast("int"), F.substring(lo, 1, 4).cast("int"))
+    joined = keyed.join(broadcast_if_small(by_year, max_bytes), (F.col(_YEAR) == F.col(_RANGE_YEAR)) & met & overlap)
+    odd = rows.filter(~dated).join(broadcast_if_small(ranges, max_bytes), overlap)
+    cols = [*rows.columns, *ranges.columns]
+    return joined.select(*cols).unionByName(odd.select(*cols))

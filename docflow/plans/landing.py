@@ -166,15 +166,20 @@ def plan_landing(
     objects: DataFrame,
     ingested_at: Column | None = None,
     salts: int | None = None,
+    only: DataFrame | None = None,
 ) -> LandPlan:
     """Build the landing run of ``fetches`` against ``landing`` and ``objects``.
 
     ``ingested_at`` stamps the new metadata rows (default: the run's current
-    timestamp). The returned plan holds per-fetch outcomes, the new versions
+    timestamp). ``only`` names the fetches to take by ``fetch_seq`` (default:
+    all). The returned plan holds per-fetch outcomes, the new versions
     with their paths, the metadata rows to append and the objects to write.
     """
     ingested_at = ingested_at if ingested_at is not None else F.current_timestamp()
-    prepared = stage(prepare_fetches(fetches), "fetch_keys")
+    prepared = prepare_fetches(fetches)
+    if only is not None:
+        prepared = prepared.join(only, "fetch_seq", "left_semi")
+    prepared = stage(prepared, "fetch_keys")
     good = good_fetches(prepared)
     arrivals = stage(version_arrivals(good), "version_arrivals")
     prior = prior_versions(landing)

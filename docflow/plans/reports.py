@@ -9,9 +9,13 @@ from docflow.operators.ranges import range_join
 from docflow.plans import crawl
 from docflow.plans.commit import transform_batch
 from docflow.plans.landing import LandPlan
+from docflow.plans.run_counts import SEARCH, valid_runs
 from docflow.session import stage
 from docflow.sources.store import Store
 
+#: Counts that a run reports: of its landing, then of its transform.
+REPORTED = ("landed", "unchanged", "ingest_failed", "known", "found", "succeeded", "skipped", "transform_failed")
+
 
 def repeat_rates(fetches: DataFrame, plan: LandPlan) -> DataFrame:
     """Per body: fetches, landed, unchanged, failed and the unchanged share."""
@@ -71,24 +75,22 @@ def ingest_summary(pages: DataFrame, landing: DataFrame, outcomes: DataFrame) ->
     )
 
 
-def run_report(store: Store, runs: DataFrame, landed: DataFrame, batch_id: int = 1) -> DataFrame:
+def run_report(store: Store, runs: DataFrame, fetches: DataFrame, asked: DataFrame, landed: DataFrame, batch_id: int = 1) -> DataFrame:
     """Transform the requested ranges after a landing batch and report per run.
 
-    ``runs`` are validated run requests, ``landed`` the outcomes of the
-    landing batch already committed to ``store``. Versions published in any
-    valid range are transformed once, as batch ``batch_id``; each run then
-    reports the landing counts and the transform outcomes inside its range.
+    ``runs`` are validated run requests, ``asked`` the searches each valid one
+    covers, ``landed`` the outcomes of the landing batch already committed to
+    ``store``. Versions published in any valid range are transformed once, as
+    batch ``batch_id``; each run then reports the landing outcomes of the
+    fetches it asked for (``known`` ones weren't taken) and the transform
+    outcomes inside its range.
     """
-    ranges = runs.filter("valid").select(
-        "run_id",
-        F.date_format("start_date", "yyyy-MM-dd").alias("lo"),
-        F.date_format("end_date", "yyyy-MM-dd").alias("hi"),
-    )
+    ranges = valid_runs(runs).select("run_id", "lo", "hi")
     landing = store.read("landing", before=batch_id)
     in_some = range_join(landing, "published_date", ranges, how="left_semi")
     outcomes = transform_batch(store, None, None, batch_id, landing=in_some)
     s = F.col("status")
-    per_run = (
+    transformed = (
         range_join(outcomes, "published_date", ranges)
         .groupBy("run_id")
         .agg(
@@ -98,17 +100,24 @@ def run_report(store: Store, runs: DataFrame, landed: DataFrame, batch_id: int =
             F.count_if(s.isin("failed", "conflict")).alias("transform_failed"),
         )
     )
-    ls = landed.agg(
-        F.count_if(s == "landed").alias("landed"),
-        F.count_if(s == "unchanged").alias("unchanged"),
-        F.count_if(s == "failed").alias("ingest_failed"),
-    ).withColumn("k", F.lit(1))
-    report = runs.withColumn("k", F.lit(1)).join(F.broadcast(ls), "k").drop("k").join(per_run, "run_id", "left")
+    by_search = (
+        fetches.select("fetch_seq", *SEARCH).join(landed.select("fetch_seq", "status"), "fetch_seq", "left")
+        .groupBy(*SEARCH)
+        .agg(
+            F.count_if(s == "landed").alias("landed"),
+            F.count_if(s == "unchanged").alias("unchanged"),
+            F.count_if(s == "failed").alias("ingest_failed"),
+            F.count_if(s.isNull()).alias("known"),
+        )
+    )
+    ingested = asked.join(by_search, SEARCH).groupBy("run_id").agg(
+        *[F.sum(c).alias(c) for c in ("landed", "unchanged", "ingest_failed", "known")]
+    )
+    report = runs.join(ingested, "run_id", "left").join(transformed, "run_id", "left")
     return report.select(
         "run_id", "valid", "reason",
         F.when(~F.col("valid"), F.lit("rejected"))
         .when(F.coalesce(F.col("transform_failed"), F.lit(0)) > 0, F.lit("failed"))
         .otherwise(F.lit("succeeded")).alias("status"),
-        "landed", "unchanged", "ingest_failed",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("found", "succeeded", "skipped", "transform_failed")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in REPORTED],
     )

@@ -69,16 +69,15 @@ def partitions(validated: DataFrame) -> DataFrame:
     )
 
 
-def plan_searches(requests: DataFrame, bodies: DataFrame) -> DataFrame:
-    """One search per (valid run, chunk, body) with its search URL.
+def with_bodies(runs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """A row of ``runs`` for each body it selects, with ``body`` and ``site_code``.
 
     A run's ``body_filter`` (comma-separated names, trimmed) selects bodies by
     exact name; null or empty selects all. The body dimension is joined by
     key: named bodies under their name, and every body under one extra key
     that unfiltered runs ask for.
     """
-    chunks = partitions(validate_runs(requests))
-    wanted = chunks.withColumn(
+    wanted = runs.withColumn(
         "want",
         F.explode(
             F.when(F.col("body_filter").isNull() | (F.col("body_filter") == ""), F.array(F.lit(_ALL)))
@@ -88,7 +87,12 @@ def plan_searches(requests: DataFrame, bodies: DataFrame) -> DataFrame:
     dim = bodies.select(F.col("body").alias("want"), "body", "site_code").unionByName(
         bodies.select(F.lit(_ALL).alias("want"), "body", "site_code")
     )
-    planned = wanted.join(broadcast_if_small(dim), "want")
+    return wanted.join(broadcast_if_small(dim), "want").drop("want")
+
+
+def plan_searches(requests: DataFrame, bodies: DataFrame) -> DataFrame:
+    """One search per (valid run, chunk, body) with its search URL."""
+    planned = with_bodies(partitions(validate_runs(requests)), bodies)
     return planned.select(
         "run_id",
         "partition_date",
