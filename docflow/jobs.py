@@ -9,6 +9,8 @@ that must write (landing, transform, streams) write below the session's
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from docflow.plans.frontier import crawl_frontier as open_urls
 from docflow.plans.repair import restore_missing
 from docflow.plans.run_counts import SEARCH, fetches_to_take, run_counts, searches_of_runs, valid_runs
 from docflow.schemas import LANDING_COLUMNS
-from docflow.session import new_work_dir, stage
+from docflow.session import checkpoint_root, new_work_dir, stage
+from docflow.sources.digests import DigestTable
 from docflow.sources.store import Store
 from docflow.sources.tables import Tables, read_table
 from docflow.streaming import dedupe as SD
@@ -42,6 +45,12 @@ RANGE_START, RANGE_END = "2015-06-01", "2016-06-30"
 TRANSFORM_START, TRANSFORM_END = "2010-01-01", "2022-12-31"
 
 
+def known_digests(spark: SparkSession, data_dir: str) -> DigestTable:
+    """Hashes of the folder's objects that earlier jobs left below the checkpoint folder."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return DigestTable(spark, f"{checkpoint_root(spark)}/object_digests/{name}")
+
+
 # --- landing ---------------------------------------------------------------------------
 
 
@@ -241,7 +250,7 @@ def landing_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_landing_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions joined to their objects: present, size, hash check."""
     t = Tables(spark, data_dir)
-    return A.attach_bytes(t.landing_records, t.objects)
+    return A.attach_bytes(t.landing_records, t.objects, known_digests(spark, data_dir))
 
 
 def landing_vs_processed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +273,7 @@ def uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage of every processed row back to its landed version and objects."""
     t = Tables(spark, data_dir)
-    return A.lineage(t.processed_records, t.landing_records, t.objects)
+    return A.lineage(t.processed_records, t.landing_records, t.objects, known_digests(spark, data_dir))
 
 
 def orphan_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +340,8 @@ def version_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _copy_plan(spark: SparkSession, data_dir: str) -> X.TransformPlan:
     t = Tables(spark, data_dir)
     return X.plan_transform(
-        t.landing_records, t.objects, t.processed_records, TRANSFORM_START, TRANSFORM_END, X.COPY_EXTENSIONS
+        t.landing_records, t.objects, t.processed_records, TRANSFORM_START, TRANSFORM_END, X.COPY_EXTENSIONS,
+        table=known_digests(spark, data_dir),
     )
 
 
@@ -376,7 +386,7 @@ def transform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_idempotency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copied renditions against what their landing object yields now."""
     t = Tables(spark, data_dir)
-    return X.idempotency_check(t.processed_records, t.objects)
+    return X.idempotency_check(t.processed_records, t.objects, known_digests(spark, data_dir))
 
 
 def extract_decision_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.functions.hashing import sha256_hex, transformation_identity
+from docflow.functions.hashing import transformation_identity
 from docflow.functions.names import landing_base_path, path_month, safe_component
 from docflow.functions.text import strip_ws
 from docflow.operators.scans import global_row_number
 from docflow.schemas import LANDING_COLUMNS, PROCESSED_COLUMNS
+from docflow.sources.digests import DigestTable, digests_of
 
 PAIR = ["source_identity", "file_hash"]
 
 
-def object_digests(objects: DataFrame) -> DataFrame:
-    """Object keys with the hash and length of the content (no bytes)."""
-    return objects.select(
-        "bucket", "path", sha256_hex(F.col("content")).alias("content_hash"),
-        F.length("content").cast("long").alias("size"),
-    )
-
-
 def distinct_landing(landing: DataFrame) -> DataFrame:
     """Landing rows with exact copies removed (one per version)."""
     return landing.select(*LANDING_COLUMNS).dropDuplicates(PAIR)
@@ -43,10 +36,11 @@ def landing_range(landing: DataFrame, start: str, end: str) -> DataFrame:
     return ranked.select("rank", *LANDING_COLUMNS)
 
 
-def attach_bytes(landing: DataFrame, objects: DataFrame) -> DataFrame:
+def attach_bytes(landing: DataFrame, objects: DataFrame, table: DigestTable | None = None) -> DataFrame:
     """Each stored version joined to its object: present, size, hash check."""
     keys = distinct_landing(landing).select(*PAIR, "file_path", "landing_bucket")
-    obj = object_digests(objects).withColumnRenamed("bucket", "landing_bucket").withColumnRenamed("path", "file_path")
+    wanted = keys.select(F.col("landing_bucket").alias("bucket"), F.col("file_path").alias("path"))
+    obj = digests_of(objects, wanted, table).withColumnsRenamed({"bucket": "landing_bucket", "path": "file_path"})
     j = keys.join(obj, ["landing_bucket", "file_path"], "left")
     return j.select(
         *PAIR, "file_path",
@@ -91,7 +85,7 @@ def uniqueness(landing: DataFrame, processed: DataFrame) -> DataFrame:
     )
 
 
-def lineage(processed: DataFrame, landing: DataFrame, objects: DataFrame) -> DataFrame:
+def lineage(processed: DataFrame, landing: DataFrame, objects: DataFrame, table: DigestTable | None = None) -> DataFrame:
     """For each processed row: does its landed version, landing object and output exist and match."""
     lkeys = (
         landing.select(
@@ -103,8 +97,9 @@ def lineage(processed: DataFrame, landing: DataFrame, objects: DataFrame) -> Dat
         .distinct()
         .withColumn("landing_found", F.lit(True))
     )
-    digests = object_digests(objects)
-    src = digests.select(
+    wanted = processed.select(F.col("processed_bucket").alias("bucket"), F.col("transformed_file_path").alias("path"))
+    digests = digests_of(objects, wanted, table)
+    src = objects.select(
         F.col("bucket").alias("landing_bucket"), F.col("path").alias("landing_file_path"),
         F.lit(True).alias("object_found"),
     )

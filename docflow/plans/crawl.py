@@ -21,6 +21,7 @@ from docflow.functions.urls import ALLOWED_DOMAIN, host_allowed, query_param
 from docflow.operators.html import detail_facts_udf, extract_content_udf, result_page_facts_udf
 from docflow.operators.joins import keep_keys
 from docflow.plans.landing import MISSING_ID_OR_URL
+from docflow.session import stage
 
 SEARCH = ["body", "partition_start"]
 RESULTS_PER_PAGE = 10
@@ -108,7 +109,12 @@ def expected_from_parsed(parsed_pages: DataFrame) -> DataFrame:
 
 def results_per_page(pages: DataFrame) -> DataFrame:
     """Results listed and results usable on each page of each search."""
-    p = parsed(first_copies(ok_pages(pages)))
+    return results_from_parsed(parsed(first_copies(ok_pages(pages))))
+
+
+def results_from_parsed(parsed_pages: DataFrame) -> DataFrame:
+    """:func:`results_per_page` over pages already parsed (copies are resolved here)."""
+    p = first_copies(parsed_pages)
     ok_count = F.size(
         F.filter("f.items", lambda it: it["raw_identifier"].isNotNull() & it["href"].isNotNull())
     )
@@ -184,8 +190,9 @@ def skip_from_records(recs: DataFrame, landing: DataFrame, refresh: bool = False
 def search_coverage(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per search: stated results, results listed, decisions fetched and pages missing."""
     searches = pages.select(*SEARCH).distinct()
-    exp = expected_results(pages).select(*SEARCH, "expected")
-    listed = results_per_page(pages).groupBy(*SEARCH).agg(F.sum("results").alias("listed"))
+    parsed_ok = stage(parsed(ok_pages(pages)), "parsed_result_pages")
+    exp = expected_from_parsed(parsed_ok).select(*SEARCH, "expected")
+    listed = results_from_parsed(parsed_ok).groupBy(*SEARCH).agg(F.sum("results").alias("listed"))
     fetched = fetches.groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("fetched"))
     ok_numbers = ok_pages(pages).select(*SEARCH, "page_number").distinct()
     j = searches.join(exp, SEARCH, "left")

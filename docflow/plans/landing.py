@@ -111,8 +111,13 @@ def _new_version_paths(new: DataFrame, landing: DataFrame, objects: DataFrame) -
 
     A version gets its base path only when it is the first version ever of its
     identity (none stored, none earlier in the batch), the base path is not an
-    object already, no earlier new version uses it as its hash-suffixed path,
-    and no earlier new version claims the same base path.
+    object already, and no earlier new version lands on it, be it with its own
+    base path or with its hash-suffixed one.
+
+    Whether an earlier version uses its hash-suffixed path depends on its own
+    claim. Such pairs are very rare (an identifier that ends like a hash
+    suffix), and a pair depends on earlier arrivals only, so repeating the
+    claims settles all of them after a few rounds.
     """
     first_of_identity = (
         new.groupBy("source_identity").agg(F.min("fetch_seq").alias("fetch_seq"))
@@ -120,16 +125,22 @@ def _new_version_paths(new: DataFrame, landing: DataFrame, objects: DataFrame) -
         .select("fetch_seq")
     )
     taken_paths = objects.select(F.col("path").alias("base")).distinct()
-    versioned = new.select(F.col("versioned").alias("base"), F.col("fetch_seq").alias("vseq"))
-    candidates = (
-        new.join(first_of_identity, "fetch_seq", "left_semi")
-        .join(taken_paths, "base", "left_anti")
-    )
-    blocked = candidates.join(versioned, "base").filter(F.col("vseq") < F.col("fetch_seq")).select("fetch_seq")
-    eligible = candidates.join(blocked, "fetch_seq", "left_anti")
-    claims = eligible.groupBy("base").agg(F.min("fetch_seq").alias("fetch_seq")).select(
-        "fetch_seq", F.lit(True).alias("is_base")
-    )
+    candidates = new.join(first_of_identity, "fetch_seq", "left_semi").join(taken_paths, "base", "left_anti")
+    candidates = stage(candidates.select("fetch_seq", "base"), "base_candidates")
+    versioned = new.select(F.col("versioned").alias("base"), F.col("fetch_seq").alias("earlier"))
+    rivals = stage(candidates.join(versioned, "base").filter(F.col("earlier") < F.col("fetch_seq")).drop("base"), "path_rivals")
+
+    def claimed(refused: DataFrame) -> DataFrame:
+        return candidates.join(refused, "fetch_seq", "left_anti").groupBy("base").agg(F.min("fetch_seq").alias("fetch_seq"))
+
+    refused = rivals.select("fetch_seq").limit(0)
+    settled = rivals.isEmpty()
+    while not settled:
+        on_base = claimed(refused).select(F.col("fetch_seq").alias("earlier"))
+        again = stage(rivals.join(on_base, "earlier", "left_anti").select("fetch_seq").distinct(), "path_refusals")
+        settled = again.exceptAll(refused).isEmpty() and refused.exceptAll(again).isEmpty()
+        refused = again
+    claims = claimed(refused).select("fetch_seq", F.lit(True).alias("is_base"))
     return (
         new.join(claims, "fetch_seq", "left")
         .withColumn("is_base", F.coalesce(F.col("is_base"), F.lit(False)))
@@ -297,7 +308,7 @@ def unchanged_check(fetches: DataFrame, landing: DataFrame, salts: int | None =
 
     Only stored versions are compared, not earlier fetches of the batch.
     """
-    good = good_fetches(prepare_fetches(fetches)).select("fetch_seq", *PAIR)
+    good = stage(good_fetches(prepare_fetches(fetches)).select("fetch_seq", *PAIR), "fetch_keys")
     # Joined on the (identity, hash) pair, so an identity with very many stored
     # versions spreads over tasks instead of meeting its latest row in one.
     latest = latest_versions(landing).select(*PAIR, F.lit(True).alias("is_latest"))

@@ -1,6 +1,7 @@
 """Column expressions on small rows built here, odd values included."""
 
 import datetime as dt
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -61,19 +62,17 @@ def test_file_types(spark):
     ]
 
 
-def brute_chunks(start, end, months):
-    out, cur = [], start
-    while cur <= end:
-        first = cur.replace(day=1)
-        y, m = divmod(first.month - 1 + months, 12)
-        nxt = dt.date(first.year + y, m + 1, 1)
-        hi = min(nxt - dt.timedelta(days=1), end)
-        out.append((cur, hi))
-        cur = hi + dt.timedelta(days=1)
-    return out
+def chunks_by_day(start, end, months):
+    """First and last day of each chunk, found by asking every day of the range which chunk it lies in.
 
+    Months are counted from the one the range starts in; a chunk takes ``months`` of them.
+    """
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    chunk_of = lambda day: ((day.year - start.year) * 12 + day.month - start.month) // months
+    return [(found[0], found[-1]) for _, group in groupby(days, chunk_of) if (found := list(group))]
 
-def test_chunks_match_loop(spark):
+
+def test_every_day_lies_in_one_chunk(spark):
     cases = [
         (dt.date(2024, 1, 15), dt.date(2024, 3, 5), 1),
         (dt.date(2023, 12, 20), dt.date(2024, 5, 4), 3),
@@ -89,7 +88,7 @@ def test_chunks_match_loop(spark):
     for r in ex.select("s", "e", "n", "k", lo.alias("lo"), hi.alias("hi")).orderBy("s", "k").collect():
         got.setdefault((r.s, r.e, r.n), []).append((r.lo, r.hi))
     for s, e, n in cases:
-        assert got[(s, e, n)] == brute_chunks(s, e, n)
+        assert got[(s, e, n)] == chunks_by_day(s, e, n)
     assert len(got[cases[0]]) == 3 and len(got[cases[1]]) == 2
 
 

@@ -194,3 +194,19 @@ def test_landing_and_transform_number_their_batches_apart(spark, work_dir):
     assert any(p.startswith("processed/") for p in paths) and {r.status for r in first} >= {"new"}
     again = {r.status for r in transform_batch(store, None, None, 2).collect()}
     assert "new" not in again
+
+
+def test_only_paths_in_use_are_refused(spark):
+    """Made-up identifiers that end like the hash suffix of an earlier one."""
+    page = fetch(1, "X", "one")
+    digest = hashlib.sha256(bytes(page[-1])).hexdigest()
+    rows = [
+        page,  # takes its base path, so its hash-suffixed path stays free
+        fetch(2, f"X--{digest[:12]}", "two"),
+        fetch(3, "Y", "other"), fetch(4, "Y", "one"),  # the second version takes the hash-suffixed path
+        fetch(5, f"Y--{digest[:12]}", "three"),
+    ]
+    landing, objects, _ = empty_state(spark)
+    got = collect_by(L.landing_paths(L.plan_landing(fetches_df(spark, rows), landing, objects)), "fetch_seq")
+    assert {seq: row["is_base"] for seq, row in got.items()} == {1: True, 2: True, 3: True, 4: False, 5: False}
+    assert got[4]["file_path"] == got[5]["file_path"].replace(got[5]["file_path"].split("/")[-1], f"Y--{digest[:12]}.html")
