@@ -102,5 +102,6 @@ def stage(df, name: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, f"staging/{name}")
-    df.write.parquet(path)
+    # A writer holds a whole row group in memory; small ones matter where rows carry long texts.
+    df.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path)
     return spark.read.parquet(path)
