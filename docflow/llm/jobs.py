@@ -57,7 +57,7 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix by source weights takes each document, in words."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    docs = mixing.shuffled(read(spark, data_dir, "documents").select("doc_id", "source", "text"))
     taken = mixing.times_taken(docs, mixing.mix_plan(docs)).withColumn("size", mixing.words(F.col("text")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 

@@ -8,8 +8,10 @@ budget is spent gives each source its target. A source may be passed through
 more than once.
 
 The plan of a mix is one small row per source: a document's place in the
-shuffle is a hash of its id, so each pass of a source ends at a known hash.
-Applying the plan needs no shuffle of the texts.
+shuffle is a hash of its id and text, so each pass of a source ends at a known
+hash. Applying the plan needs no shuffle of the texts. Only a table in which
+whole documents repeat, id included, is written again first, with a number for
+each row, or all copies would be taken together.
 """
 
 from __future__ import annotations
@@ -58,16 +60,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, p
     )
 
 
-def mix_plan(
-    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, passes: int = 2, seed: int = 7
-) -> DataFrame:
-    """One row per source: ``source, source_size, target`` and ``ends``.
+def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, passes: int = 2) -> DataFrame:
+    """One row per source: ``source, source_size, target`` and ``ends``, from :func:`shuffled` documents.
 
-    ``ends`` has, for each pass, the place in the shuffle (see :func:`place`)
+    ``ends`` has, for each pass, the place in the shuffle
     up to which the mix takes documents; null where the pass takes none.
     Null texts have no words. An empty table gives an empty plan.
     """
-    sized = stage(docs.select("source", place(F.col("doc_id"), seed).alias("place"), words(F.col("text")).alias("size")), "mix_sizes")
+    sized = stage(docs.select("source", F.col("__place").alias("place"), words(F.col("text")).alias("size")), "mix_sizes")
     # Spans of the shuffle keep a source with most of the rows out of one task.
     span = F.shiftrightunsigned("place", 63 - _SPAN_BITS).alias("span")
     spans = sized.groupBy("source", span).agg(F.sum("size").alias("span_size"))
@@ -99,21 +99,29 @@ def mix_plan(
     )
 
 
-def place(doc_id: Column, seed: int = 7) -> Column:
-    """Place of a document in its source's shuffle: a hash of its id, not negative."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 1)
+def shuffled(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """``docs`` with ``__place``, each row's own place in the shuffle of its source, not negative.
+
+    Documents with null or equal ids are told apart by their text.
+    """
+    def place(*more: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text", *more), 1)
+
+    if docs.where("text <> ''").select(place().alias("place")).groupBy("place").count().where("count > 1").isEmpty():
+        return docs.withColumn("__place", place())
+    numbered = stage(docs.withColumn("__copy", F.monotonically_increasing_id()), "mix_copies")
+    return numbered.withColumn("__place", place("__copy")).drop("__copy")
 
 
-def times_taken(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``times``: how often the mix takes each document.
+def times_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """:func:`shuffled` documents with ``source_size``, ``target`` and ``times``: how often the mix takes each document.
 
     The plan is a stored table, so Spark broadcasts it when its files are
     small and joins by shuffle otherwise.
     """
     plan = plan.select(F.col("source").alias("__source"), "source_size", "target", "ends")
     joined = docs.join(plan, docs["source"].eqNullSafe(plan["__source"]), "left")
-    here = place(docs["doc_id"], seed)
-    times = F.aggregate("ends", F.lit(0), lambda n, end: n + F.when(here <= end, 1).otherwise(0))
+    times = F.aggregate("ends", F.lit(0), lambda n, end: n + F.when(F.col("__place") <= end, 1).otherwise(0))
     return joined.withColumn("times", times).drop("__source", "ends")
 
 
@@ -123,14 +131,14 @@ def mix(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     Rows are sorted over all files by virtual time, so reading the files in
     order draws from all sources at their target rates.
     """
-    whole = docs.select("doc_id", "source", F.struct("*").alias("__row"))
-    taken = times_taken(whole, mix_plan(docs, seed=seed, **options), seed)
+    docs = shuffled(docs.select("doc_id", "source", "text", F.struct("*").alias("__row")), seed)
+    taken = times_taken(docs, mix_plan(docs, **options))
     # The shuffle is uniform, so a place is also the share of its source sent before it.
-    sent = (F.col("__pass") + place(F.col("doc_id"), seed) / F.lit(2.0**63)) * F.col("source_size") / F.col("target")
+    sent = (F.col("__pass") + F.col("__place") / F.lit(2.0**63)) * F.col("source_size") / F.col("target")
     return (
         taken.where("times > 0")
         .withColumn("__pass", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
         .withColumn("__sent", sent)
-        .orderBy("__sent", "doc_id")
+        .orderBy("__sent", "__place")
         .select("__row.*")
     )
