@@ -27,7 +27,8 @@ from docflow.llm.text import slices
 #: Documents of more code points are encoded in overlapping chunks.
 HUGE = 50_000
 _EDGE = 64  # characters near a cut edge whose tokens aren't trusted; longer than any special token
-_REMEMBERED = 600_000
+#: Pieces and words whose ids are remembered. A forgotten piece costs little while its word is known.
+_PIECES, _WORDS = 200_000, 600_000
 #: A word of Latin letters (none of them combining) and the punctuation after it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -60,7 +61,7 @@ class JsonTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces, self.words = Memory(_REMEMBERED), Memory(_REMEMBERED)
+        self.pieces, self.words = Memory(_PIECES), Memory(_WORDS)
         probe = {text: self._encode(text).ids for text in ("Ab, c", "Ab,", "ab", ",", "c", " \n ")}
         self.splits_at_blanks = probe["Ab, c"] == probe["Ab,"] + probe["c"] and not probe[" \n "]
         self.folds_case = self.splits_at_blanks and probe["Ab,"] == probe["ab"] + probe[","]
