@@ -55,7 +55,15 @@ NAMED = frozenset(
     "popup promo promoted promotion recommended related replies respond search share sharing sidebar sidenav skip social sponsor "
     "sponsored subscribe taboola toolbar widget widgets".split()
 )
-#: Those of them whose parts often hold more text than the article.
+#: Words that may stand beside those in a name without changing what it says: "ad-slot" is an advert, "ad-hoc" isn't.
+FILLERS = frozenset(
+    "area articles bar block bottom box button buttons col column container content desktop footer form global google header icons inline "
+    "inner item items js left link links list main message mobile module outer page panel post posts primary reader region right row "
+    "secondary section signup site slot sticky stories text thread title top unit user wrap wrapper".split()
+)
+#: Elements that no name makes anything but article text.
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Words of :data:`NAMED` whose parts often hold more text than the article.
 WORDY = frozenset("comment comments consent contentinfo cookie cookies disqus footer gdpr replies respond".split())
 #: Shares of the page's text that a part must exceed to count as a wrapper of the article; no part exceeds the last.
 MOST, NEARLY_ALL, NEVER = 0.5, 0.95, 1.0
@@ -122,7 +130,8 @@ class Tree(HTMLParser):
             return 0.0
         if tag in LEFT_OUT or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
             return NEVER
-        words = {word for name, value in attrs if name in ("class", "id", "role") for word in _WORDS.findall((value or "").lower())}
+        names = [set(_WORDS.findall(name)) for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+        words = set() if tag in HEADINGS else set().union(*(name for name in names if name <= NAMED | FILLERS))
         if tag in PAGE_ENDS and not self.articles or not WORDY.isdisjoint(words):
             return NEARLY_ALL
         return MOST if tag == "form" or not NAMED.isdisjoint(words) else 0.0

@@ -87,7 +87,8 @@ def nearest(
     ``score`` is the cosine in double precision; ties go to the smaller id.
     Vectors that are null, zero, of unusual length or with null or non-finite
     numbers take no part. More probes or wider steps find more of the true
-    neighbours and compare more vectors.
+    neighbours and compare more vectors. A query whose buckets hold fewer than
+    ``k`` others is compared with all vectors, so it gets as many as there are.
 
     Equal vectors are searched as one, with their ``k + 1`` smallest ids, so
     a vector that occurs very often costs no more than a rare one.
@@ -123,12 +124,9 @@ def nearest(
     dealt = base.join(cells, ["table", "bucket"]).withColumn("cell", F.pmod(F.xxhash64("ids"), "cells").cast("int"))
     asking = asked.withColumn("at", F.explode(visited("vector"))).select("at.*", "asked", "vector").join(cells, ["table", "bucket"])
     asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    both = dealt.drop("cells").unionByName(asking.drop("cells"), allowMissingColumns=True)
-    both = both.repartition("table", "bucket", "cell").sortWithinPartitions("table", "bucket", "cell", F.col("asked").asc_nulls_first())
-
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each cell comes as its vectors, then the queries that visit it."""
-        here, held, ids, unit = None, [], [], None
+        here, held, ids, unit, firsts = None, [], [], None, None
         for frame in frames:
             keys = list(zip(frame["table"], frame["bucket"], frame["cell"], frame["asked"].isna(), strict=True))
             cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
@@ -143,17 +141,35 @@ def nearest(
                 elif ids:
                     if unit is None:
                         unit = np.concatenate(held)
-                        norms = np.sqrt((unit * unit).sum(1))
+                        norms, firsts = np.sqrt((unit * unit).sum(1)), np.array([one[0] for one in ids])
                     near = (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ (unit / norms[:, None]).T
-                    best = np.argpartition(-near, min(k + 1, len(ids) - 1), axis=1)[:, :k + 2]
-                    exact = (rows[:, None] * unit[best]).sum(-1) / (np.sqrt((rows * rows).sum(1))[:, None] * norms[best])
-                    for asked_by, places, scores in zip(frame["asked"].iloc[start:end], best.tolist(), exact.tolist(), strict=True):
-                        found += [(asked_by, ids[at], score) for at, score in zip(places, scores, strict=True)]
+                    # All that may tie with the last one are scored exactly; then the smaller ids win.
+                    least = min(k + 1, len(ids))
+                    cut = np.partition(near, len(ids) - least, axis=1)[:, -least] - 1e-9
+                    by, at = np.nonzero(near >= cut[:, None])
+                    products = [(rows[by[i:i + 10_000]] * unit[at[i:i + 10_000]]).sum(-1) for i in range(0, len(by), 10_000)]
+                    exact = np.concatenate(products) / (np.sqrt((rows * rows).sum(1))[by] * norms[at])
+                    order = np.lexsort((firsts[at], -exact, by))
+                    by, at, exact = by[order], at[order], exact[order]
+                    kept = np.arange(len(by)) - np.searchsorted(by, by) < k + 1
+                    asked_by = frame["asked"].iloc[start:end].to_numpy()
+                    found += [(asked_by[i], ids[j], score) for i, j, score in zip(by[kept], at[kept], exact[kept].tolist(), strict=True)]
             if found:
                 yield pd.DataFrame(found, columns=["asked", "ids", "score"]).astype({"asked": "int64"})
 
-    found = both.mapInPandas(search, "asked long, ids array<long>, score double")
-    found = found.groupBy("asked", F.col("ids")[0].alias("first")).agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
+    def candidates(asking: DataFrame) -> DataFrame:
+        both = dealt.drop("cells").unionByName(asking.drop("cells"), allowMissingColumns=True)
+        both = both.repartition("table", "bucket", "cell").sortWithinPartitions("table", "bucket", "cell", F.col("asked").asc_nulls_first())
+        found = both.mapInPandas(search, "asked long, ids array<long>, score double")
+        return found.groupBy("asked", F.col("ids")[0].alias("first")).agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
+
+    found = stage(candidates(asking), "nearest_candidates")
+    # Queries that found too few in their buckets visit all of them, in one table.
+    enough = found.groupBy("asked").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
+    lacking = stage(asked.join(enough, "asked", "left_anti"), "nearest_lacking")
+    if not lacking.isEmpty():
+        everywhere = lacking.withColumn("table", F.lit(0)).join(cells, "table").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+        found = found.join(lacking, "asked", "left_anti").unionByName(candidates(everywhere))
     ranked = Window.partitionBy("asked").orderBy(F.desc("score"), "first")
     found = found.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= k + 1).groupBy("asked").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
     answers = queries.join(asked, "vector").select("query_id", "asked").join(found, "asked")

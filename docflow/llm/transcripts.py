@@ -11,6 +11,7 @@ is recovered from its surroundings.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,20 @@ SPEAKERS = {
     "user": "user", "human": "user", "customer": "user", "q": "user", "question": "user",
     "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant", "a": "assistant", "answer": "assistant",
 }
+#: Words before a colon or in a heading that label a text rather than name a speaker.
+LABELS = frozenset("note notes warning example summary todo tip edit update ps step source sources conclusion introduction".split())
 _MARKER = re.compile(r"\s*(?:<\|(\w+)\|>|\[(\w+)\]:?|#{1,4} *(\w+):?\s*$|\**(\w{1,20})\**:\**(?=\s|$))\s*")
 _KINDS = (*ROLES, "name", "none")
 _STATES = [(role, opens) for role in ROLES for opens in (True, False)]
 _FEATURES = len(_KINDS) * 2 * 4
 
 
+def speaker(line: str) -> str:
+    """The name in a line's speaker marker, in lower case; empty if there is none."""
+    found = _MARKER.match(line)
+    return next(filter(None, found.groups())).lower() if found else ""
+
+
 def marker(line: str) -> tuple[str, int]:
     """Kind of speaker marker a line opens with, and where the text after it begins.
 
@@ -109,13 +118,23 @@ def fit(labelled: DataFrame, most: int = 5000) -> Model:
 
 
 def turns(transcript: str | None, model: Model) -> list[tuple[str, str]]:
-    """Role and text of each turn, without speaker markers and outer blanks. Empty turns are left out."""
+    """Role and text of each turn, without speaker markers and outer blanks. Empty turns are left out.
+
+    A marker is cut off if it names a known speaker, or a name that opens
+    several turns of the transcript. Anything else that looks like one, such
+    as "Note:", "[1]" or a heading, belongs to the turn.
+    """
     lines = (transcript or "").split("\n")
+    states = model.states(features(lines))
+    starts = {at for at, (role, opens) in enumerate(states) if opens or not at or states[at - 1][0] != role}
+    names = Counter(speaker(lines[at]) for at in starts)
     found: list[tuple[str, list[str]]] = []
-    for line, (role, opens) in zip(lines, model.states(features(lines)), strict=True):
-        if opens or not found or found[-1][0] != role:
+    for at, (line, (role, _)) in enumerate(zip(lines, states, strict=True)):
+        if at in starts:
             found.append((role, []))
-            line = line[marker(line)[1]:]
+            name = speaker(line)
+            if name in SPEAKERS or name.isalpha() and name not in LABELS and names[name] > 1:
+                line = line[marker(line)[1]:]
         found[-1][1].append(line)
     return [(role, text) for role, part in found if (text := "\n".join(part).strip())]
 

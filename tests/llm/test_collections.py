@@ -36,7 +36,7 @@ def test_mix_meets_targets(spark):
     rows = [(i, " ".join(["w"] * r.randint(0, 40)), r.choices(["hot", "b", "c", "é", None, ""], [9, 3, 1, 1, 1, 1])[0], 0) for i in range(3000)]
     rows += [(5000, None, "b", 0), (5001, "", "only", 0), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target int")
-    plan = mixing.mix_plan(docs.drop("target"))
+    plan = mixing.mix_plan(mixing.shuffled(docs.drop("target")))
     sizes = defaultdict(int)
     for _, text, source, _ in rows:
         sizes[source] += len((text or "").split())
@@ -229,3 +229,53 @@ def test_roles_are_recovered(spark):
     assert got[0]["rendered"] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\nthere\n<|end|>\n"
     assert [row["turns"] for row in got[1:]] == [[], []] and got[1]["rendered"] == ""
     assert transcripts.parse_transcripts(df.limit(0), transcripts.fit(labelled.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("ids", ["null", "one", "copies"])
+def test_sources_without_ids_of_their_own_meet_their_targets(spark, ids):
+    """A source whose documents have no id, or all the same, even where whole rows repeat."""
+    rows = [(None if ids == "null" else 7, f"{'same' if ids == 'copies' else i} b c d e f g h i j", "odd") for i in range(1000)]
+    rows += [(1000 + i, "w " * 10, "plain") for i in range(1000)]
+    docs = mixing.shuffled(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    plan = mixing.mix_plan(docs)
+    taken = mixing.times_taken(docs, plan).groupBy("source").agg(F.sum(mixing.words(F.col("text")) * F.col("times")).alias("taken"), F.max("target").alias("target"))
+    assert all(abs(row["taken"] - row["target"]) <= 0.01 * row["target"] for row in taken.collect())
+
+
+def test_few_vectors_are_all_found(spark):
+    """With fewer vectors than a query wants, every one is an answer, however far away."""
+    r = np.random.RandomState(1)
+    for n in (1, 4, 12):
+        df = spark.createDataFrame([(i, r.standard_normal(32).tolist()) for i in range(n)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(df, df.where("vec_id % 5 = 0"), k=5).groupBy("query_id").count().collect()
+        assert {row["query_id"]: row["count"] for row in found} == ({i: min(5, n - 1) for i in range(0, n, 5)} if n > 1 else {})
+
+
+def test_scaled_copies_tie(spark):
+    base = np.random.RandomState(2).standard_normal(8)
+    rows = [(i, (base * 2.0 ** (i % 9)).tolist()) for i in range(40)] + [(100 + i, np.eye(8)[i].tolist()) for i in range(8)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == [1, 2, 3, 4, 5]
+
+
+def test_no_name_takes_prose_out_of_an_article():
+    parts = [
+        ('<h2 id="related-work">', "Related work", "</h2>"), ('<h2 id="search">', "Search", "</h2>"), ('<p class="ad-hoc">', "An ad hoc solution, made up here.", "</p>"),
+        ('<section id="social-impact"><p>', "How people live with it.", "</p></section>"), ('<div class="banner-image"><p>', "The river in spring.", "</p></div>"),
+    ]
+    named = '<div class="ad-slot-1"><p>Buy now.</p></div><div class="comments-area"><p>First!</p></div><div class="newsletter signup"><p>Get our letter.</p></div>'
+    body = "".join(map("".join, parts))
+    assert article.main_text(f"<body><article><h1>A title</h1>{body}<p>{'Plain words. ' * 30}</p>{named}</article></body>").split("\n")[1:-1] == [text for _, text, _ in parts]
+
+
+def test_words_that_only_look_like_markers_stay():
+    """Made-up transcripts; every line opens a turn for this model."""
+    first, change, show = np.ones(6), np.ones((6, 6)), np.ones((6, 40))
+    first[[0, 2, 4]] = change[:, [0, 2, 4]] = 1000
+    model = transcripts.Model(first, change, show)
+    said = lambda *lines: [text for _, text in transcripts.turns("\n".join(lines), model)]
+    assert said("Note: the meeting moved") == ["Note: the meeting moved"]
+    assert said("[1] first source", "[1] again") == ["[1] first source", "[1] again"]
+    assert said("## Summary", "all is well") == ["## Summary", "all is well"]
+    assert said("User: hello", "Zed: hi", "Zed: bye", "Note: a", "Note: b") == ["hello", "hi", "bye", "Note: a", "Note: b"]
