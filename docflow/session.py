@@ -34,10 +34,12 @@ DEFAULT_CONF = {
 
 
 #: Settings the results depend on (UTC dates and month labels) or that keep
-#: Arrow batches of whole HTML pages small; applied to any session a job runs in.
+#: Arrow batches of whole HTML pages small, and the row groups that a writer of
+#: long texts holds in memory; applied to any session a job runs in.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "parquet.block.size": str(16 * 1024 * 1024),
 }
 
 
@@ -102,6 +104,5 @@ def stage(df, name: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, f"staging/{name}")
-    # A writer holds a whole row group in memory; small ones matter where rows carry long texts.
-    df.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
