@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.tokens import tokenizer
+from docflow.llm.tokens import REMEMBERED, tokenizer
 
 #: Pieces packed by one task. Each task leaves some bins part-filled at its end.
 PIECES_PER_TASK = 200_000
@@ -57,7 +57,7 @@ class OpenBins:
         return number
 
 
-def token_pieces(docs: DataFrame, path: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, path: str, size: int = 2048, end_id: int = 0, remember: int = REMEMBERED) -> DataFrame:
     """Documents as runs of at most ``size`` tokens: ``doc_id, piece, start, length, ids_crc32``.
 
     A document is the ids of its text (null counts as empty) and ``end_id``.
@@ -68,7 +68,7 @@ def token_pieces(docs: DataFrame, path: str, size: int = 2048, end_id: int = 0)
     end = end_id.to_bytes(4, "little")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = tokenizer(path)
+        known = tokenizer(path, remember)
         for frame in frames:
             rows = []
             for doc_id, ids in zip(frame["doc_id"], known.ids([text or "" for text in frame["text"]]), strict=True):
@@ -106,11 +106,12 @@ def pack(pieces: DataFrame, size: int = 2048, open_bins: int = 1024, tasks: int
     return ordered.mapInPandas(fill, schema)
 
 
-def pack_documents(docs: DataFrame, path: str, size: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, size: int = 2048, remember: int = REMEMBERED) -> DataFrame:
     """Cut and pack all ``docs`` (``doc_id, text``) into sequences of at most ``size`` tokens.
 
     Repeated documents are packed as often as they occur; an empty table
     packs into nothing. Tokenizing moves no text: only the pieces' lengths
-    and checksums are shuffled.
+    and checksums are shuffled. ``remember`` bounds the words whose ids a task
+    keeps, for executors with little memory.
     """
-    return pack(token_pieces(docs, path, size), size, tasks=max(1, ceil(docs.count() / PIECES_PER_TASK)))
+    return pack(token_pieces(docs, path, size, remember=remember), size, tasks=max(1, ceil(docs.count() / PIECES_PER_TASK)))

@@ -30,6 +30,7 @@ from xxhash import xxh64_intdigest
 
 from docflow.llm.components import components
 from docflow.llm.text import WORD, slices
+from docflow.operators.joins import broadcast_if_small
 from docflow.session import stage
 
 _FIND_WORDS = re.compile(WORD).findall
@@ -242,7 +243,8 @@ def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     hashed = stage(keyed.select(name.alias("name"), fingerprint(F.col("text"), shingle).alias("hash")), "simhash")
     rows = hashed.join(_groups(hashed, distance), "hash").select("name.__key", "name.__check", (F.col("name") == F.col("first")).alias("kept"))
     odd = rows.groupBy(keys).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
-    odd = stage(odd, "dropped_documents")  # few, as a rule, so the texts need not be shuffled to leave them out
+    # Few, as a rule; while they take little room, the texts needn't be shuffled to leave them out.
+    odd = broadcast_if_small(stage(odd, "dropped_documents"))
     copied = odd.where("kept")
     if copied.isEmpty():
         return keyed.join(odd, keys, "left_anti").select(docs.columns)

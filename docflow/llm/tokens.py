@@ -27,8 +27,8 @@ from docflow.llm.text import slices
 #: Documents of more code points are encoded in overlapping chunks.
 HUGE = 50_000
 _EDGE = 64  # characters near a cut edge whose tokens aren't trusted; longer than any special token
-#: Pieces and words whose ids are remembered. A forgotten piece costs little while its word is known.
-_PIECES, _WORDS = 200_000, 600_000
+#: Pieces, and words, whose ids are remembered: about 400 MB for each process. Fewer take less memory and more time.
+REMEMBERED = 600_000
 #: A word of Latin letters (none of them combining) and the punctuation after it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -54,14 +54,14 @@ class Memory:
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, without begin, end or padding tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remember: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the machine already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces, self.words = Memory(_PIECES), Memory(_WORDS)
+        self.pieces, self.words = Memory(remember), Memory(remember)
         probe = {text: self._encode(text).ids for text in ("Ab, c", "Ab,", "ab", ",", "c", " \n ")}
         self.splits_at_blanks = probe["Ab, c"] == probe["Ab,"] + probe["c"] and not probe[" \n "]
         self.folds_case = self.splits_at_blanks and probe["Ab,"] == probe["ab"] + probe[","]
@@ -105,7 +105,8 @@ class JsonTokenizer:
         for piece in pieces:
             if self.folds_case and (found := match(piece)):
                 word, after = found.groups()
-                plain.append((piece, word.lower(), after))
+                lower = word.lower()
+                plain.append((piece, piece if lower == piece else lower, after))  # one string in both memories
             else:
                 others.append(piece)
         new = list(self.words.missing({word for _, word, _ in plain}))
@@ -176,9 +177,9 @@ class PieceTokenizer:
 
 
 @lru_cache(maxsize=4)
-def tokenizer(path: str) -> JsonTokenizer | PieceTokenizer:
+def tokenizer(path: str, remember: int = REMEMBERED) -> JsonTokenizer | PieceTokenizer:
     """The tokenizer of a file, loaded once for each process: ``.model`` or ``.json``."""
-    return PieceTokenizer(path) if path.endswith(".model") else JsonTokenizer(path)
+    return PieceTokenizer(path) if path.endswith(".model") else JsonTokenizer(path, remember)
 
 
 def token_count(text: Column, path: str) -> Column:
