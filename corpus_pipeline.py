@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of a fixed number of tokens."""
-    return packing.pack_documents(docs, vocabulary(), SEQUENCE)
+    """Where each piece of each document goes in sequences of a fixed number of tokens.
+
+    Executors still hold memory from sorting texts here, so tasks remember fewer words.
+    """
+    return packing.pack_documents(docs, vocabulary(), SEQUENCE, remember=100_000)
 
 
 STAGES = [
