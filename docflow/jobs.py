@@ -25,8 +25,9 @@ from docflow.plans import transform as X
 from docflow.plans.commit import batch_objects, batch_outcome_counts, land_batch, transform_batch
 from docflow.plans.editions import current_editions
 from docflow.plans.editions import version_text_changes as text_changes
-from docflow.plans.event_lines import landing_event_lines, run_events, write_events
+from docflow.plans.event_lines import crawl_events, landing_event_lines, run_events, write_events
 from docflow.plans.frontier import crawl_frontier as open_urls
+from docflow.plans.known_filter import build_filter, look_up
 from docflow.plans.repair import restore_missing
 from docflow.plans.run_counts import SEARCH, fetches_to_take, run_counts, searches_of_runs, valid_runs
 from docflow.schemas import LANDING_COLUMNS
@@ -439,6 +440,21 @@ def skip_known_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.skip_known(t.result_pages, t.landing_records, refresh=False)
 
 
+def known_source_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a small filter of all landed identities, then test it on every listed and every fetched one."""
+    t = Tables(spark, data_dir)
+    known = stage(build_filter(t.landing_records), "known_sources")
+    listed = C.parse_result_pages(t.result_pages).filter(F.col("status") == "ok").select("source_identity")
+    return look_up(listed.unionByName(FF.identity_keys(t.fetches).select("source_identity")), known, t.landing_records)
+
+
+def crawl_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event log of the crawl that fetched the result pages; its events and their lines."""
+    t = Tables(spark, data_dir)
+    store = Store(spark, new_work_dir(spark, "crawl_event_log"))
+    return write_events(store, crawl_events(t.result_pages, t.landing_records), 0)
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs a resumed crawl must fetch next, with the search that named them."""
     t = Tables(spark, data_dir)

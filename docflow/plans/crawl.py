@@ -68,7 +68,8 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
     return records(parsed(ok_pages(pages))).drop("href", "host")
 
 
-def _expected(facts_col: str = "f") -> F.Column:
+def stated_total(facts_col: str = "f") -> F.Column:
+    """Number of results that a parsed page states for its whole search."""
     txt = F.col(f"{facts_col}.searchhead")
     # Whitespace as in Unicode (a no-break space counts); digits 0-9 only.
     pat = r"(?iU)of\s+([0-9]+)\s+results"
@@ -90,7 +91,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     p = parsed(ok_pages(pages))
     return p.select(
         "page_id",
-        _expected().alias("expected_results"),
+        stated_total().alias("expected_results"),
         F.col("f.listed").alias("listed"),
         next_href().alias("next_href"),
     )
@@ -104,7 +105,7 @@ def expected_results(pages: DataFrame) -> DataFrame:
 def expected_from_parsed(parsed_pages: DataFrame) -> DataFrame:
     """:func:`expected_results` over pages already parsed (copies are resolved here)."""
     firsts = first_copies(parsed_pages.filter(F.col("page_number") == 1))
-    return firsts.groupBy(*SEARCH).agg(F.sum(_expected()).alias("expected"), F.count(F.lit(1)).alias("pages"))
+    return firsts.groupBy(*SEARCH).agg(F.sum(stated_total()).alias("expected"), F.count(F.lit(1)).alias("pages"))
 
 
 def results_per_page(pages: DataFrame) -> DataFrame:
