@@ -577,6 +577,14 @@ def stream_land_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.landed_versions(store)
 
 
+def stream_land_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the fetch table as a stream and transform behind it; the final outcome of every version."""
+    store = _base_store(spark, data_dir, "stream_land_and_transform")
+    SL.landing_stream(spark, f"{data_dir}/fetches.parquet", store, store.path("_landing_checkpoint")).awaitTermination()
+    SL.following_stream(spark, f"{data_dir}/landing_records.parquet", store, store.path("_transform_checkpoint")).awaitTermination()
+    return SL.followed_outcomes(store)
+
+
 def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform as a stream over the landing table; outcome of every version."""
     store = _base_store(spark, data_dir, "stream_transform")

@@ -50,3 +50,9 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     if fs.getFileStatus(hpath).isDirectory():
         return path, {}
     return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists; a stream can only watch one that does."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)

@@ -2,14 +2,15 @@
 
 import os
 
-from builders import empty_state, fetch, fetches_df
+from builders import empty_state, fetch, fetches_df, landing_row
 from docflow.plans import landing as L
 from docflow.plans import logs
-from docflow.schemas import RUN_LOG
+from docflow.plans import transform as X
+from docflow.schemas import LANDING, RUN_LOG
 from docflow.sources.store import Store
 from docflow.streaming import dedupe as SD
 from docflow.streaming import events as SE
-from docflow.streaming.landing import landed_versions, landing_stream
+from docflow.streaming.landing import followed_outcomes, following_stream, landed_versions, landing_stream
 from test_landing import _random_batch
 
 
@@ -66,3 +67,31 @@ def test_event_count_stream_counts_copies_once(spark, work_dir):
     got = sorted(tuple(r) for r in SE.current_counts(store).collect())
     want = sorted(tuple(r) for r in logs.event_counts(logs.events(spark.createDataFrame(lines, RUN_LOG))).collect())
     assert got == want
+
+
+def test_transform_follows_a_landing_stream(spark, work_dir):
+    """However the two streams take turns, they end with what one landing and one transform give."""
+    rows = _random_batch(n=40, seed=8)
+    prior = spark.createDataFrame([landing_row("p", "h", "landing/lost")], LANDING)  # its object is missing
+    prior.write.parquet(os.path.join(work_dir, "prior"))
+    _, objects, processed = empty_state(spark)
+    plan = L.plan_landing(fetches_df(spark, rows), prior, objects)
+    landing, stored = L.state_after(prior, objects, plan)
+    want = {r["transformation_identity"]: (r["status"], r["transformed_file_hash"]) for r in X.plan_transform(landing, stored, processed, None, None).outcomes.collect()}
+    paths = {f"{r['source_identity']}:{r['file_hash']}": (r["fetch_seq"], r["file_path"]) for r in plan.new_versions.collect()} | {"p:h": (None, "landing/lost")}
+    for name, turns in {"close": "lflf", "lagging": "llff", "early": "flllf"}.items():
+        folder = os.path.join(work_dir, name)
+        store = Store(spark, folder + "/store", {"landing": prior, "objects": objects, "processed": processed})
+        _write_parts(spark, rows[:20], lambda r: fetches_df(spark, r), folder + "/src", 10)
+        _write_parts(spark, rows[20:], lambda r: fetches_df(spark, r), folder + "/more", 10)
+        for turn, step in enumerate(turns):
+            if step == "f":
+                following_stream(spark, os.path.join(work_dir, "prior"), store, folder + "/following").awaitTermination()
+                continue
+            landing_stream(spark, folder + "/src", store, folder + "/landing", max_files_per_trigger=1).awaitTermination()
+            for part in os.listdir(folder + "/more"):  # more fetches arrive
+                if not os.path.exists(f"{folder}/src/1{part}"):
+                    os.link(f"{folder}/more/{part}", f"{folder}/src/1{part}")
+        got = followed_outcomes(store).collect()
+        assert {r["transformation_identity"]: (r["status"], r["transformed_file_hash"]) for r in got} == want and len(got) == len(want)
+        assert {r["transformation_identity"]: (r["fetch_seq"], r["file_path"]) for r in got} == paths
