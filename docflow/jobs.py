@@ -23,6 +23,7 @@ from docflow.plans import reports as R
 from docflow.plans import runs as U
 from docflow.plans import transform as X
 from docflow.plans.commit import batch_objects, batch_outcome_counts, land_batch, transform_batch
+from docflow.plans.decisions import reunited_history, withdrawn
 from docflow.plans.editions import current_editions
 from docflow.plans.editions import version_text_changes as text_changes
 from docflow.plans.event_lines import crawl_events, landing_event_lines, run_events, write_events
@@ -30,9 +31,14 @@ from docflow.plans.frontier import crawl_frontier as open_urls
 from docflow.plans.known_filter import build_filter, look_up
 from docflow.plans.repair import restore_missing
 from docflow.plans.run_counts import SEARCH, fetches_to_take, run_counts, searches_of_runs, valid_runs
+from docflow.plans.sightings import missed_corrections as corrections
+from docflow.plans.sightings import served_periods
+from docflow.plans.word_index import write_index
+from docflow.plans.zone_files import check_files
 from docflow.schemas import LANDING_COLUMNS
 from docflow.session import checkpoint_root, new_work_dir, stage
 from docflow.sources.digests import DigestTable
+from docflow.sources.files import write_files
 from docflow.sources.store import Store
 from docflow.sources.tables import Tables, read_table
 from docflow.streaming import dedupe as SD
@@ -335,6 +341,44 @@ def version_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_changes(t.landing_records, t.objects)
 
 
+def reunite_split_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One version history for each decision that stray blanks or rewritten identifiers split up."""
+    t, plan = _land(spark, data_dir)
+    return reunited_history(t.landing_records, plan)
+
+
+def withdrawn_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed decisions that are still listed, withdrawn from the portal, or not to be told."""
+    t = Tables(spark, data_dir)
+    return withdrawn(t.landing_records, t.result_pages)
+
+
+def served_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the portal served which content of each decision, returns to older content included."""
+    t = Tables(spark, data_dir)
+    return served_periods(t.fetches, t.landing_records)
+
+
+def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected titles, descriptions, dates and links of versions whose bytes stayed the same."""
+    t = Tables(spark, data_dir)
+    return corrections(t.fetches, t.landing_records)
+
+
+def decision_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a word index of the current decisions, with the places of every word."""
+    t = Tables(spark, data_dir)
+    return write_index(t.landing_records, t.objects, new_work_dir(spark, "decision_word_index"))
+
+
+def export_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every stored object as a file, then check all files against the recorded hashes."""
+    t = Tables(spark, data_dir)
+    folder = new_work_dir(spark, "zone_files")
+    write_files(t.objects, folder)
+    return check_files(folder, t.landing_records, t.processed_records)
+
+
 # --- transform ------------------------------------------------------------------------
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docflow.operators.joins import heavy_keys, salted_join
+
 
 def _ranged(df: DataFrame, order_cols: list, partitions: int | None, name: str) -> DataFrame:
     """``df`` range-partitioned on ``order_cols`` with its partition id in ``__pid``, staged.
@@ -69,3 +71,16 @@ def global_row_number(df: DataFrame, order_cols: list, out_col: str, partitions:
         .withColumn(out_col, (F.col("__off") + F.col("__local")).cast("long"))
         .drop("__pid", "__local", "__off")
     )
+
+
+def number_within(ordered: DataFrame, key: str, position: str, out_col: str, salts: int | None = None) -> DataFrame:
+    """Replace the global ``position`` of each row by its 1-based place among the rows with its ``key``.
+
+    In the global order the rows of a key must follow each other. The place is
+    the distance from the key's first row, so a key with very many rows stays
+    spread over tasks.
+    """
+    firsts = ordered.groupBy(key).agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    hot = heavy_keys(firsts, [key], "__n")
+    placed = salted_join(ordered, firsts.drop("__n"), [key], hot, F.col(position), "inner", salts)
+    return placed.withColumn(out_col, F.col(position) - F.col("__first") + 1).drop(position, "__first")

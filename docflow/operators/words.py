@@ -1,14 +1,15 @@
-"""Comparing two texts by their words."""
+"""Texts in composed form, and two texts compared by their words."""
 
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def word_changes(previous: str, current: str) -> tuple[int, int]:
@@ -27,6 +28,12 @@ def word_changes_udf(previous: pd.Series, current: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([word_changes(p, c) for p, c in zip(previous, current)], columns=["added", "removed"])
 
 
+@pandas_udf(StringType())
+def composed_udf(texts: pd.Series) -> pd.Series:
+    """Texts in composed form (NFC), which Spark has no function for."""
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
 # Python workers may not have this package installed: ship this module's
 # functions and classes by value inside the task closures.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

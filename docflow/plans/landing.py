@@ -35,6 +35,7 @@ from docflow.functions.hashing import sha256_hex, source_identity
 from docflow.functions.names import landing_base_path, landing_versioned_path
 from docflow.functions.text import blank_to_null, is_blank, normalise_title, strip_ws
 from docflow.operators.joins import heavy_keys, keep_keys, salted_join
+from docflow.operators.scans import global_row_number, number_within
 from docflow.schemas import LANDING_COLUMNS
 from docflow.session import stage
 
@@ -148,15 +149,22 @@ def _new_version_paths(new: DataFrame, landing: DataFrame, objects: DataFrame) -
     )
 
 
+def described() -> list[Column]:
+    """Title, description and date of a fetch as landing stores them."""
+    return [
+        normalise_title(F.col("title")).alias("title"),
+        blank_to_null(strip_ws(F.col("description"))).alias("description"),
+        published_date(F.col("published_text")).alias("published_date"),
+    ]
+
+
 def landing_row_columns(f: DataFrame, ingested_at: Column) -> DataFrame:
     """The 17 landing metadata columns from prepared fetch rows."""
     return f.select(
         "source_identity",
         "file_hash",
         strip_ws(F.col("identifier")).alias("identifier"),
-        normalise_title(F.col("title")).alias("title"),
-        blank_to_null(strip_ws(F.col("description"))).alias("description"),
-        published_date(F.col("published_text")).alias("published_date"),
+        *described(),
         "body",
         "source_url",
         "document_url",
@@ -331,8 +339,6 @@ def version_numbers(fetches: DataFrame, landing: DataFrame, salts: int | None =
     range partitions so a heavy identity is split across tasks, minus the
     position of the identity's first version.
     """
-    from docflow.operators.scans import global_row_number
-
     prior = prior_versions(landing).select(
         *PAIR, F.lit(0).alias("o"), F.unix_micros("ingested_at").alias("t"), F.lit(None).cast("long").alias("seq"),
         F.lit("prior").alias("origin"),
@@ -343,10 +349,8 @@ def version_numbers(fetches: DataFrame, landing: DataFrame, salts: int | None =
         F.col("first_fetch_seq").alias("seq"), F.lit("new").alias("origin"),
     )
     ordered = global_row_number(prior.unionByName(new), ["source_identity", "o", "t", "seq", "file_hash"], "g")
-    firsts = ordered.groupBy("source_identity").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"))
-    hot = heavy_keys(firsts, ["source_identity"], "n")
-    numbered = salted_join(ordered, firsts.drop("n"), ["source_identity"], hot, F.col("g"), "inner", salts)
-    return numbered.select(*PAIR, (F.col("g") - F.col("g0") + 1).cast("int").alias("version_no"), "origin")
+    numbered = number_within(ordered, "source_identity", "g", "version_no", salts)
+    return numbered.select(*PAIR, F.col("version_no").cast("int").alias("version_no"), "origin")
 
 
 def history_view(landing: DataFrame, plan: LandPlan) -> DataFrame:

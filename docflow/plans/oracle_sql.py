@@ -8,6 +8,7 @@ The statements live beside the plans they check; this module indexes them.
 """
 
 from docflow.plans import audit_sql
+from docflow.plans import decisions_sql
 from docflow.plans import editions_sql
 from docflow.plans import fetch_facts_sql
 from docflow.plans import landing_sql
@@ -68,6 +69,10 @@ STATEMENTS: dict[str, str] = {
     "export_current_decisions": editions_sql.EXPORT_CURRENT_DECISIONS,
     "restore_missing_objects": editions_sql.RESTORE_MISSING_OBJECTS,
     "retry_failed_searches": logs_sql.RETRY_FAILED_SEARCHES,
+    "served_version_periods": decisions_sql.SERVED_VERSION_PERIODS,
+    "missed_corrections": decisions_sql.MISSED_CORRECTIONS,
+    "reunite_split_decisions": decisions_sql.REUNITE_SPLIT_DECISIONS,
+    "export_zone_files": decisions_sql.EXPORT_ZONE_FILES,
     "ingest_event_log": logs_sql.INGEST_EVENT_LOG,
     "log_quarantine": logs_sql.LOG_QUARANTINE,
     "failures_by_reason": logs_sql.FAILURES_BY_REASON,
