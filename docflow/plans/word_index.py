@@ -71,10 +71,13 @@ def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
     words = text.select(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower)).first()[0]
     if not words:
         return index.select("source_identity", "positions").limit(0)
-    starts = [
-        index.where(F.col("word") == word).select("source_identity", F.transform("positions", lambda p, n=n: p - n).alias(f"at{n}"))
-        for n, word in enumerate(words)
-    ]
-    both = reduce(lambda left, right: left.join(right, "source_identity"), starts)
+
+    def begins(n: int) -> DataFrame:
+        """Where the phrase would begin for its word ``n`` to stand right."""
+        return index.where(F.col("word") == words[n]).select(
+            "source_identity", F.transform("positions", lambda place: place - n).alias(f"at{n}")
+        )
+
+    found = reduce(lambda left, right: left.join(right, "source_identity"), map(begins, range(len(words))))
     places = reduce(F.array_intersect, [F.col(f"at{n}") for n in range(len(words))])
-    return both.select("source_identity", places.alias("positions")).where(F.size("positions") > 0)
+    return found.select("source_identity", places.alias("positions")).where(F.size("positions") > 0)

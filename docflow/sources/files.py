@@ -12,29 +12,34 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote, unquote
 
 import pandas as pd
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.sources.tables import make_folder, qualified
+from docflow.session import stage
+from docflow.sources.tables import make_folder
 
 #: Bytes of a file that a task holds while hashing it.
 CHUNK = 4 * 1024 * 1024
 
+#: Bytes of files that one task hashes, about.
+TASK_BYTES = 1024**3
+
 
 def file_name(path: str) -> str:
     """Relative file name of an object path; :func:`object_path` turns it back.
 
     Folders end in ``~``, because ``a`` and ``a/b`` may both be objects. Names
     over 200 characters go on in a folder below, behind a ``+``. No name starts
-    with a dot or underscore, which Spark would take for a hidden file.
+    with a dot, which marks unfinished files.
     """
     name = quote(path, safe="/").replace("~", "%7E")
-    name = re.sub(r"(^|/)([._])", lambda m: f"{m[1]}%{ord(m[2]):02X}", name)
+    name = re.sub(r"(^|/)\.", r"\1%2E", name)
     name = re.sub(r"[^/]{200}(?=[^/])", r"\g<0>/+", name).replace("/", "~/")
     return name + "%" if name == "" or name.endswith("/") else name
 
@@ -69,9 +74,32 @@ def write_files(objects: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("overwrite").save()
 
 
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``name, size`` of every file below ``folder``, found by tasks, one level of folders after the other.
+
+    Spark's own file sources leave out empty files.
+    """
+
+    def list_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            for above in batch["name"]:
+                inside = files.get_file_info(FileSelector(f"{root}/{above}".rstrip("/")))
+                rows = [(above + i.base_name, i.size, i.type == FileType.Directory) for i in inside if i.base_name[0] != "."]
+                yield pd.DataFrame(rows, columns=["name", "size", "is_folder"])
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    level, found = spark.createDataFrame([("",)], "name string"), []
+    while not level.isEmpty():
+        inside = level.repartition(tasks).mapInPandas(list_each, "name string, size long, is_folder boolean")
+        inside = stage(inside, "listed_files")
+        found.append(inside.where("not is_folder").select("name", "size"))
+        level = inside.where("is_folder").select(F.concat("name", F.lit("/")).alias("name"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def hashed_files(spark: SparkSession, folder: str) -> DataFrame:
     """``bucket, path, size, file_hash`` of every file below ``folder``, read piece by piece."""
-    base = qualified(spark, folder)
 
     def hash_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = FileSystem.from_uri(folder)
@@ -87,10 +115,12 @@ def hashed_files(spark: SparkSession, folder: str) -> DataFrame:
                 rows.append((bucket, path, size, digest.hexdigest()))
             yield pd.DataFrame(rows, columns=["bucket", "path", "size", "file_hash"])
 
-    # Only names are selected, so Spark lists the files without loading them.
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    names = listed.select(F.substr("path", F.lit(len(base) + 2)).alias("name"))
-    return names.mapInPandas(hash_each, "bucket string, path string, size long, file_hash string")
+    listed = listed_files(spark, folder)
+    total = listed.agg(F.sum("size")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_BYTES)
+    return listed.select("name").repartition(tasks).mapInPandas(
+        hash_each, "bucket string, path string, size long, file_hash string"
+    )
 
 
 # Python workers may not have this package installed: ship this module's

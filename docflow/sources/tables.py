@@ -56,9 +56,3 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` unless it exists; a stream can only watch one that does."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system, as Spark names files below it."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()

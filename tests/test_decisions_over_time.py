@@ -47,9 +47,7 @@ def test_only_the_newest_fetch_corrects_and_white_space_does_not(spark):
     keys = fetches.select(source_identity(F.col("body"), F.col("identifier")), F.sha2("raw_bytes", 256)).first()
     landing = spark.createDataFrame([landing_row(*keys, "p")] * 2, LANDING)
     got = {(r.field, r.stored, r.current, r.fetch_seq) for r in missed_corrections(fetches, landing).collect()}
-    url = fetches.first().source_url
-    assert got == {("title", "T", "t", 2), ("description", "D", None, 2), ("source_url", "https://h.example/d.html", url, 2)} - {
-        ("source_url", url, url, 2)}
+    assert got == {("title", "T", "t", 2), ("description", "D", None, 2)}
 
 
 def test_identities_go_together_over_several_steps(spark):
@@ -131,7 +129,7 @@ def test_word_index_of_given_tables_covers_every_word(spark, data_root):
 def test_file_names_give_back_their_paths(path):
     name = file_name(path)
     assert object_path(name) == path
-    assert all(0 < len(part) <= 202 and part[0] not in "._" for part in name.split("/"))
+    assert all(0 < len(part) <= 202 and part[0] != "." for part in name.split("/"))
 
 
 def test_check_sees_files_changed_lost_and_added(spark, work_dir):
