@@ -32,61 +32,66 @@ def _letters() -> np.ndarray:
     return _LETTER
 
 
-def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Classes and counts of the letter trigrams of the whole text, lower-cased.
+def trigrams(text: str | None) -> Iterator[np.ndarray]:
+    """Classes of the letter trigrams of the whole text, lower-cased, part by part.
 
     Every run of other characters counts as one blank, which a trigram may
     begin, end or have in the middle.
     """
-    total = None
     for part in slices(text or ""):
         points = np.frombuffer(f" {part.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
         points = np.where(_letters()[points], points, 32)
         points = points[np.concatenate(([True], (points[1:] != 32) | (points[:-1] != 32)))].astype(np.uint64)
-        if len(points) < 3:
-            continue
-        mixed = points[:-2] * np.uint64(0x9E3779B1) + points[1:-1] * np.uint64(0x85EBCA6B) + points[2:] * np.uint64(0xC2B2AE35)
-        classes = (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
-        if total is None and len(classes) < CLASSES // 4:
-            found = np.unique(classes, return_counts=True)
-            if len(text) <= len(part):
-                return found
-            total = np.zeros(CLASSES, np.int64)
-            total[found[0]] = found[1]
-        else:
-            total = (0 if total is None else total) + np.bincount(classes, minlength=CLASSES)
-    if total is None:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(points) >= 3:
+            mixed = points[:-2] * np.uint64(0x9E3779B1) + points[1:-1] * np.uint64(0x85EBCA6B) + points[2:] * np.uint64(0xC2B2AE35)
+            yield (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+
+
+def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Classes and counts of the :func:`trigrams` of the whole text."""
+    parts = trigrams(text)
+    first, more = next(parts, np.zeros(0, np.int64)), next(parts, None)
+    if more is None and len(first) < CLASSES // 4:
+        return np.unique(first, return_counts=True)
+    total = np.bincount(first, minlength=CLASSES)
+    while more is not None:
+        total += np.bincount(more, minlength=CLASSES)
+        more = next(parts, None)
     return (kept := np.flatnonzero(total)), total[kept]
 
 
-def fit(labelled: DataFrame, per_language: int = 1000) -> tuple[list[str], np.ndarray]:
+def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram likelihoods, from ``text`` and ``lang``.
 
-    About ``per_language`` documents of each language are read, picked by a
-    hash of their text; rows without a text or language are passed over. The
+    Every row counts; those without a text or language are passed over. The
     result has :data:`CLASSES` rows and a column for each language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return [], np.zeros((CLASSES, 0))
-    rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    sample = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 1) <= F.lit(2.0**63) * rate[F.col("lang")])
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for frame in frames:
-            for text, lang in zip(frame["text"], frame["lang"], strict=True):
-                classes, counts = trigram_counts(text)
-                totals.setdefault(lang, np.zeros(CLASSES, np.int64))[classes] += counts
+            for lang, texts in frame.groupby("lang")["text"]:
+                total = totals.setdefault(lang, np.zeros(CLASSES, np.int64))
+                waiting, size = [], 0
+                for text in texts:
+                    for classes in trigrams(text):
+                        waiting.append(classes)
+                        size += len(classes)
+                        if size > CLASSES:
+                            total += np.bincount(np.concatenate(waiting), minlength=CLASSES)
+                            waiting, size = [], 0
+                if waiting:
+                    total += np.bincount(np.concatenate(waiting), minlength=CLASSES)
         for lang, total in totals.items():
-            yield pd.DataFrame({"lang": lang, "class": (kept := np.flatnonzero(total)), "n": total[kept]})
+            # A text without letters names its language too.
+            kept = np.flatnonzero(total) if total.any() else np.zeros(1, np.int64)
+            yield pd.DataFrame({"lang": lang, "class": kept, "n": total[kept]})
 
-    languages = sorted(sizes)
+    counts = labelled.mapInPandas(counted, "lang string, class long, n long").groupBy("lang", "class").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(counts["lang"].unique())
     likelihood = np.full((CLASSES, len(languages)), 0.1)
-    counts = sample.mapInPandas(counted, "lang string, class long, n long").groupBy("lang", "class").agg(F.sum("n").alias("n")).toPandas()
-    likelihood[counts["class"], counts["lang"].map(languages.index)] += counts["n"]
+    likelihood[counts["class"], counts["lang"].map(languages.index).astype(int)] += counts["n"]
     return languages, likelihood / likelihood.sum(0)
 
 

@@ -170,3 +170,12 @@ def test_toxicity_without_labels_of_both_classes_finds_nothing(spark, labelled):
     for some in (labelled.limit(0), labelled.where("toxic = 0").limit(50), labelled.withColumn("toxic", F.lit(None).cast("int")).limit(50)):
         scored = toxicity.score(labelled.limit(20), toxicity.fit(labelled, some))
         assert all(0 <= row["score"] < 0.5 for row in scored.collect())
+
+
+def test_toxicity_learns_from_long_texts_and_in_several_tasks(spark, labelled, monkeypatch):
+    """The made-up texts again, behind so many dots that each is a long text."""
+    long = labelled.withColumn("text", F.concat(F.lit("." * 20_001), "text"))
+    monkeypatch.setattr(toxicity, "PER_TASK", 400)
+    model = toxicity.fit(long.where("doc_id % 5 > 0"), long.select("doc_id", "toxic"))
+    rows = toxicity.score(long.where("doc_id % 5 = 0"), model).collect()
+    assert np.mean([(row["score"] >= 0.5) == bool(row["toxic"]) for row in rows]) > 0.95

@@ -103,6 +103,16 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(df, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_text_counts_for_its_language(spark):
+    texts = ["".join(random.Random(i).choices("abcde ", k=30)) for i in range(3000)]
+    wanted = np.full(language.CLASSES, 0.1)
+    for text in texts:
+        classes, counts = language.trigram_counts(text)
+        wanted[classes] += counts
+    languages, likelihood = language.fit(spark.createDataFrame([(text, "one") for text in texts], "text string, lang string"))
+    assert languages == ["one"] and likelihood[:, 0] == pytest.approx(wanted / wanted.sum())
+
+
 def test_documents_without_any_label_stay(spark):
     rows = [(1, "Some words"), (2, "слова"), (3, "12 - 3"), (4, ""), (5, None), (6, "7\né")]
     df = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")
