@@ -39,7 +39,9 @@ def write_index(landing: DataFrame, objects: DataFrame, folder: str) -> DataFram
     The positions of a word in one document meet in one row, whose size the
     document bounds. Words that are in most documents are spread over files.
     """
-    texts = decision_texts(latest_rows(landing), objects).where(F.col("status") == "ok")
+    # Kept first, so that cleaning a page and composing its text don't hold Python memory side by side.
+    texts = stage(decision_texts(latest_rows(landing), objects).select("source_identity", "status", "text"), "decision_texts")
+    texts = texts.where(F.col("status") == "ok")
     places = stage(words_of(texts.select("source_identity", "text")), "word_places")
     counts = stage(places.groupBy("word").agg(F.count(F.lit(1)).alias("documents")), "word_counts")
     index = salted_join(

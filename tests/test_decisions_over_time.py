@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from builders import T0, empty, fetch, fetches_df, landing_row
 from docflow import jobs
 from docflow.functions.hashing import source_identity
+from docflow.plans import word_index
 from docflow.plans.decisions import decision_ids, withdrawn
 from docflow.plans.sightings import missed_corrections, served_periods
 from docflow.plans.word_index import find_phrase, write_index
 from docflow.plans.zone_files import check_files
 from docflow.schemas import LANDING, OBJECTS, PROCESSED, RESULT_PAGES
 from docflow.sources.files import file_name, object_path, write_files
+from docflow.sources.tables import Tables
 
 
 def test_periods_return_to_older_content_and_order_late_fetches_by_time(spark):
@@ -159,3 +161,18 @@ def test_check_sees_files_changed_lost_and_added(spark, work_dir):
 def test_check_of_an_empty_export(spark, work_dir):
     write_files(empty(spark, OBJECTS), f"{work_dir}/export")
     assert check_files(f"{work_dir}/export", empty(spark, LANDING), empty(spark, PROCESSED)).count() == 0
+
+
+def test_word_index_has_one_python_step_at_a_time(spark, work_dir, data_root, monkeypatch):
+    """Each further Python step in a job keeps another process with its own memory on every core."""
+    steps, stage = [], word_index.stage
+
+    def counted(df, name):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        steps.append(plan.count("ArrowEvalPython"))
+        return stage(df, name)
+
+    monkeypatch.setattr(word_index, "stage", counted)
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    write_index(t.landing_records, t.objects, f"{work_dir}/index")
+    assert max(steps) == 1
