@@ -87,6 +87,10 @@ def run_counts(requests: DataFrame, bodies: DataFrame, fetches: DataFrame, landi
     known_versions = landing.select(*L.PAIR).distinct().withColumn("version_known", F.lit(True))
     first = F.struct("fetch_seq", "published_date", "extension")
     good = L.good_fetches(prepared).groupBy(*L.PAIR, *SEARCH).agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("fetches"))
+    # An identity and a version go by their first good fetch from here on: a number moves with less than their hashes.
+    identities = stage(good.groupBy("source_identity").agg(F.min("first.fetch_seq").alias("identity_no")), "identity_numbers")
+    versions = good.groupBy(*L.PAIR).agg(F.min("first.fetch_seq").alias("version_no"))
+    good = good.join(identities, "source_identity").join(versions, L.PAIR)
     good = stage(good.join(known_versions, L.PAIR, "left").join(known, "source_identity", "left")
                  .fillna(False, ["identity_known", "version_known"]), "fetched_versions")
     new = good.filter("not version_known").groupBy(*L.PAIR, F.col("first.extension").alias("extension")).agg(F.min("first.fetch_seq").alias("fetch_seq"))
@@ -94,11 +98,12 @@ def run_counts(requests: DataFrame, bodies: DataFrame, fetches: DataFrame, landi
     good = good.withColumn("extension", F.col("first.extension")).join(outcomes, [*L.PAIR, "extension"], "left")
 
     # With refresh a run lands versions, without it identities.
-    named = F.when(F.col("refresh"), F.concat_ws(":", *L.PAIR)).otherwise(F.col("source_identity"))
-    taken = good.join(asked, SEARCH).groupBy("run_id", "refresh", "lo", "hi", named.alias("named")).agg(
-        F.min(F.struct("first.fetch_seq", "first.published_date", "status")).alias("first"), F.sum("fetches").alias("fetches"),
+    named = F.when(F.col("refresh"), F.col("version_no")).otherwise(F.col("identity_no"))
+    good = good.select(*SEARCH, "first.fetch_seq", "first.published_date", "status", "fetches", "identity_no", "version_no", "identity_known", "version_known")
+    taken = good.join(asked, SEARCH).groupBy("run_id", named.alias("named")).agg(
+        F.min(F.struct("fetch_seq", "published_date", "status")).alias("first"), F.sum("fetches").alias("fetches"),
         F.first(F.when(F.col("refresh"), F.col("version_known")).otherwise(F.col("identity_known"))).alias("known"))
-    taken = stage(taken, "taken_in")
+    taken = stage(taken, "taken_in").join(broadcast_if_small(valid.select("run_id", "refresh", "lo", "hi")), "run_id")
     lands = (~F.col("known")).cast("long")
     again = F.col("fetches") - lands
     ingested = _counted(taken, {"landed": F.sum(lands), "unchanged": F.sum(F.when(F.col("refresh"), again)), "skipped": F.sum(F.when(~F.col("refresh"), again))})
@@ -106,10 +111,11 @@ def run_counts(requests: DataFrame, bodies: DataFrame, fetches: DataFrame, landi
     landed = _counted(landed, _transform_counts(F.col("first.status")))
 
     # Fetches of an unsupported type fail, unless their identity is skipped by then.
-    odd = prepared.filter(F.col("reason") == L.UNSUPPORTED_TYPE).join(known, "source_identity", "left").join(asked, SEARCH)
-    firsts = taken.filter("not refresh").select("run_id", F.col("named").alias("source_identity"), F.col("first.fetch_seq").alias("landed_seq"))
+    odd = prepared.filter(F.col("reason") == L.UNSUPPORTED_TYPE).join(known, "source_identity", "left")
+    odd = odd.join(identities, "source_identity", "left").select("fetch_seq", *SEARCH, "identity_known", F.col("identity_no").alias("named")).join(asked, SEARCH)
+    firsts = taken.filter("not refresh").select("run_id", "named", F.col("first.fetch_seq").alias("landed_seq"))
     skipped = ~F.col("refresh") & (F.coalesce("identity_known", F.lit(False)) | F.coalesce(F.col("landed_seq") < F.col("fetch_seq"), F.lit(False)))
-    odd = _counted(odd.join(firsts, ["run_id", "source_identity"], "left"), {"skipped": F.count_if(skipped), "failed": F.count_if(~skipped)})
+    odd = _counted(odd.join(firsts, ["run_id", "named"], "left"), {"skipped": F.count_if(skipped), "failed": F.count_if(~skipped)})
     unusable = prepared.filter(F.col("reason") == L.MISSING_ID_OR_URL).groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("fetches"))
     unusable = _counted(unusable.join(asked, SEARCH), {"failed": F.sum("fetches")})
 

@@ -125,3 +125,11 @@ def test_one_landing_serves_all_requests(spark, data_root):
     runs = spark.createDataFrame([(1, False, None, "2024-01-01", "2024-01-31"), (2, True, None, "2024-02-01", "2024-02-02")], "run_id long, refresh boolean, body_filter string, lo string, hi string")
     asked = R.searches_of_runs(runs, bodies, fetches.select(*R.SEARCH).distinct())
     assert sorted(row["fetch_seq"] for row in R.fetches_to_take(fetches, asked, landing).collect()) == [2, 3, 4]
+
+
+def test_rows_kept_for_each_run_carry_numbers_instead_of_hashes(spark, data_root, monkeypatch):
+    kept, stage = {}, R.stage
+    monkeypatch.setattr(R, "stage", lambda df, name: kept.setdefault(name, stage(df, name)))
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    R.run_counts(t.run_requests, t.bodies, t.fetches, t.landing_records, t.objects, t.processed_records)
+    assert dict(kept["taken_in"].dtypes)["named"] == "bigint"
