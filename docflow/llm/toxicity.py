@@ -15,6 +15,7 @@ threshold lies at 0.5.
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ BITS = 18
 #: A word counts as a whole and by this many first letters.
 BEGINNINGS = (5, 7)
 WIDTHS, FILTERS, SIZE, LARGEST = (1, 2, 3), 8, 8, 3
-#: About as many texts are learnt from by one task.
+#: Up to so many texts are learnt from by a single task; k times as many are shared by about the square root of k tasks.
 PER_TASK = 8000
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _PAD = max(WIDTHS) - 1
@@ -234,14 +235,16 @@ def known_forms(texts: DataFrame, seen_in: int = 4) -> np.ndarray:
 def train(texts: DataFrame) -> Network:
     """A network trained on every row of ``texts`` (``text``, and ``toxic``, 1 or 0), in random order.
 
-    Each task trains a copy on about :data:`PER_TASK` texts of its own. After every
-    pass the copies are averaged, each embedding over the tasks that met its
-    form. Few texts are passed over more often than many.
+    Each task trains a copy on texts of its own. After every pass the copies are
+    averaged, each embedding over the tasks that met its form. A copy is about
+    as large however many texts it has seen, so the number of tasks grows with
+    the square root of the texts: what they exchange grows more slowly than the
+    input. Few texts are passed over more often than many.
     """
     size, toxic = texts.agg(F.count(F.lit(1)), F.avg("toxic")).first()
     if not size:
         return Network()
-    texts, spark = texts.select("text", "toxic").coalesce(max(1, size // PER_TASK)), texts.sparkSession
+    texts, spark = texts.select("text", "toxic").coalesce(math.ceil(math.sqrt(size / PER_TASK))), texts.sparkSession
     learner = Learner(known_forms(texts), toxic)
     columns = [f"{kind}{place}" for kind in "vs" for place in range(SIZE)]
     for number in range(min(10, max(2, 30_000 // size))):

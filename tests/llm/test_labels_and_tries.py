@@ -179,3 +179,17 @@ def test_toxicity_learns_from_long_texts_and_in_several_tasks(spark, labelled, m
     model = toxicity.fit(long.where("doc_id % 5 > 0"), long.select("doc_id", "toxic"))
     rows = toxicity.score(long.where("doc_id % 5 = 0"), model).collect()
     assert np.mean([(row["score"] >= 0.5) == bool(row["toxic"]) for row in rows]) > 0.95
+
+
+def test_toxicity_exchanges_fewer_copies_than_texts_grow(spark, labelled, monkeypatch):
+    tasks, known_forms = [], toxicity.known_forms
+
+    def noted(texts):
+        tasks.append(texts.rdd.getNumPartitions())
+        return known_forms(texts)
+
+    monkeypatch.setattr(toxicity, "PER_TASK", 10)
+    monkeypatch.setattr(toxicity, "known_forms", noted)
+    for size in (90, 810):
+        toxicity.train(labelled.where(F.col("doc_id") < size).repartition(100))
+    assert tasks == [3, 9]
